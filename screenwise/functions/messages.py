@@ -72,7 +72,16 @@ def with_decoded(
     value = F.col(value_col)
     text = payload_text(value)
     typed, raw = decode_struct(text, fields)
-    staged = df.withColumn("_typed", typed).withColumn("_raw", raw).withColumn("_utf8", is_utf8(value))
+    # The parses are produced by a one-row generator: filters on the derived
+    # columns cannot be pushed below it, so each payload is parsed exactly once.
+    parsed = F.explode(F.array(F.struct(typed.alias("t"), raw.alias("r"), is_utf8(value).alias("u"))))
+    staged = (
+        df.withColumn("_parsed", parsed)
+        .withColumn("_typed", F.col("_parsed.t"))
+        .withColumn("_raw", F.col("_parsed.r"))
+        .withColumn("_utf8", F.col("_parsed.u"))
+        .drop("_parsed")
+    )
     is_object = F.col("_raw").isNotNull() & F.col(f"_raw.{_CORRUPT}").isNull()
     missing = [F.col(f"_raw.`{f}`").isNull() for f in fields]
     numbers = [_is_number(F.col(f"_typed.`{f}`"), F.col(f"_raw.`{f}`")) for f in fields]

@@ -229,8 +229,17 @@ def publish(messages: DataFrame, store: TopicStore, topic: str) -> None:
     spark = messages.sparkSession
     if _exists(spark, os.path.join(path, "_spark_metadata")):
         raise ValueError(f"topic folder {path} is written by a streaming query; publish to it with a stream")
+    # Offsets continue after the greatest offset already in the topic, so they
+    # rise across publishes within every partition, as a broker assigns them.
+    start = 0
+    if _exists(spark, path):
+        last = spark.read.parquet(path).agg(F.max("kafka_offset")).first()[0]
+        start = 0 if last is None else int(last) + 1
     with_positions = messages.withColumn("kafka_partition", F.spark_partition_id()).withColumn(
-        "kafka_offset", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+        "kafka_offset",
+        F.lit(start).cast("bigint")
+        + F.monotonically_increasing_id()
+        - F.shiftleft(F.spark_partition_id().cast("bigint"), 33),
     )
     _with_headers(with_positions).write.mode("append").parquet(path)
 
