@@ -1,4 +1,242 @@
-"""Reference SQL (DuckDB dialect, input tables registered as views) stating the
-exact result of queries whose output is fully determined by the tables."""
+"""Reference SQL (DuckDB dialect, each input table registered as a view under its
+name) stating the exact result of queries fully determined by the tables.
 
-REFERENCE_SQL: dict[str, str] = {}
+The statements are built once from the indicator list; value ranges are read
+from the ``feature_spec`` view, as the jobs read them.
+"""
+
+from __future__ import annotations
+
+from screenwise.indicators import INDICATORS, RAW_LABEL, risk_sql
+
+_LO = "(SELECT min_value FROM feature_spec WHERE feature = '{f}')"
+_HI = "(SELECT max_value FROM feature_spec WHERE feature = '{f}')"
+
+
+def _missing(f: str) -> str:
+    return f"({f} IS NULL OR isnan({f}))"
+
+
+def _range(f: str) -> str:
+    return f"({f} <> floor({f}) OR {f} < {_LO.format(f=f)} OR {f} > {_HI.format(f=f)})"
+
+
+def _first(pred) -> str:
+    whens = " ".join(f"WHEN {pred(f)} THEN '{f}'" for f in INDICATORS)
+    return f"CASE {whens} END"
+
+
+_COLS = ", ".join(["resp_id", RAW_LABEL, *INDICATORS])
+
+# Distinct survey rows with the first reason each fails, and the failing feature.
+CHECKED_SURVEY = f"""
+checked AS (
+  SELECT *,
+    CASE WHEN {RAW_LABEL} IS NULL OR {RAW_LABEL} NOT IN (0, 1) THEN 'label'
+         WHEN {_first(_missing)} IS NOT NULL THEN 'missing'
+         WHEN {_first(_range)} IS NOT NULL THEN 'range' END AS reason,
+    CASE WHEN {RAW_LABEL} IS NULL OR {RAW_LABEL} NOT IN (0, 1) THEN NULL
+         ELSE coalesce({_first(_missing)}, {_first(_range)}) END AS feature
+  FROM (SELECT DISTINCT {_COLS} FROM health_survey)
+),
+passing AS (SELECT * FROM checked WHERE reason IS NULL),
+ambiguous AS (SELECT resp_id FROM passing GROUP BY resp_id HAVING count(*) > 1),
+clean AS (SELECT {_COLS} FROM passing WHERE resp_id NOT IN (SELECT resp_id FROM ambiguous))
+"""
+
+CLEAN_SURVEY_TABLE = f"WITH {CHECKED_SURVEY} SELECT * FROM clean"
+
+CLEAN_SURVEY_REJECTS = f"""WITH {CHECKED_SURVEY}
+SELECT resp_id, reason, feature FROM checked WHERE reason IS NOT NULL
+UNION ALL
+SELECT resp_id, 'ambiguous' AS reason, CAST(NULL AS VARCHAR) AS feature
+FROM passing WHERE resp_id IN (SELECT resp_id FROM ambiguous)
+"""
+
+
+def _quota(src: str, kept: str, held: str) -> str:
+    """Largest-remainder quotas with held fraction 1/5 over a (label, n_c) table."""
+    return f"""(
+  SELECT label, n_c, base + CASE WHEN rk <= n_keep - sum(base) OVER () THEN 1 ELSE 0 END AS kept
+  FROM (
+    SELECT *, row_number() OVER (ORDER BY rem DESC, label) AS rk
+    FROM (
+      SELECT label, n_c, n_keep,
+             (CAST(n_c AS HUGEINT) * n_keep) // n AS base,
+             (CAST(n_c AS HUGEINT) * n_keep) % n AS rem
+      FROM (SELECT label, n_c, n, n - (n + 4) // 5 AS n_keep
+            FROM (SELECT label, n_c, sum(n_c) OVER () AS n FROM {src}))
+    )
+  )
+)"""
+
+
+SPLIT_CLASS_COUNTS = f"""WITH {CHECKED_SURVEY},
+c1 AS (SELECT CAST({RAW_LABEL} AS INTEGER) AS label, count(*) AS n_c FROM clean GROUP BY 1),
+s1 AS {_quota('c1', 'offline', 'online')},
+c2 AS (SELECT label, kept AS n_c FROM s1),
+s2 AS {_quota('c2', 'train', 'test')}
+SELECT 'offline' AS side, label, CAST(kept AS BIGINT) AS rows FROM s1
+UNION ALL SELECT 'online', label, CAST(n_c - kept AS BIGINT) FROM s1
+UNION ALL SELECT 'train', label, CAST(kept AS BIGINT) FROM s2
+UNION ALL SELECT 'test', label, CAST(n_c - kept AS BIGINT) FROM s2
+UNION ALL SELECT 'fold0', label, CAST((kept + 1) // 2 AS BIGINT) FROM s2
+UNION ALL SELECT 'fold1', label, CAST(kept // 2 AS BIGINT) FROM s2
+"""
+
+
+def _health_view() -> str:
+    def b(i: int) -> str:
+        return f"('0x' || substr(h, {2 * i - 1}, 2))::INTEGER"
+
+    v = {
+        "HighBP": f"({b(1)} < 110)::INTEGER", "HighChol": f"({b(2)} < 108)::INTEGER",
+        "CholCheck": f"({b(3)} < 246)::INTEGER", "BMI": f"15 + {b(4)} % 16 + {b(5)} % 16",
+        "GenHlth": f"1 + {b(15)} % 5", "Age": f"1 + {b(20)} % 13", "Income": f"1 + {b(22)} % 8",
+        "HeartDiseaseorAttack": f"({b(8)} < 24)::INTEGER",
+    }
+    risk = (
+        f"12 * ({v['HighBP']}) + 8 * ({v['HighChol']}) + ({v['BMI']}) + 6 * ({v['GenHlth']})"
+        f" + 2 * ({v['Age']}) - ({v['Income']}) + 5 * ({v['HeartDiseaseorAttack']})"
+    )
+    return f"""view AS (
+  SELECT o_orderkey AS row_id,
+         CASE WHEN {risk} + {b(23)} % 32 + {b(24)} % 32 >= 120 THEN 1 ELSE 0 END AS label
+  FROM (SELECT o_orderkey, sha256('health:' || CAST(o_orderkey AS VARCHAR)) AS h FROM orders)
+)"""
+
+
+HEALTH_VIEW_SPLIT_COUNTS = f"""WITH {_health_view()},
+c1 AS (SELECT label, count(*) AS n_c FROM view GROUP BY 1),
+s1 AS {_quota('c1', 'offline', 'online')},
+c2 AS (SELECT label, kept AS n_c FROM s1),
+s2 AS {_quota('c2', 'train', 'test')}
+SELECT 'offline' AS side, label, CAST(kept AS BIGINT) AS rows FROM s1
+UNION ALL SELECT 'online', label, CAST(n_c - kept AS BIGINT) FROM s1
+UNION ALL SELECT 'train', label, CAST(kept AS BIGINT) FROM s2
+UNION ALL SELECT 'test', label, CAST(n_c - kept AS BIGINT) FROM s2
+"""
+
+MULTICLASS_SPLIT_COUNTS = f"""WITH
+c1 AS (SELECT label, count(*) AS n_c FROM embeddings WHERE label IS NOT NULL GROUP BY 1),
+s1 AS {_quota('c1', 'kept', 'held')}
+SELECT label, CAST(n_c AS BIGINT) AS total, CAST(kept AS BIGINT) AS kept, CAST(n_c - kept AS BIGINT) AS held FROM s1
+"""
+
+_VALUE_ROWS = " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM health_survey" for f in (*INDICATORS, RAW_LABEL)
+)
+INDICATOR_VALUE_HISTOGRAM = f"SELECT feature, value, count(*) AS rows FROM ({_VALUE_ROWS}) GROUP BY feature, value"
+
+_CLEAN_LONG = " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS value, CAST({RAW_LABEL} AS INTEGER) AS label, resp_id FROM clean"
+    for f in INDICATORS
+)
+
+INDICATOR_MEANS_BY_OUTCOME = f"""WITH {CHECKED_SURVEY}
+SELECT feature, label, count(*) AS rows, avg(value) AS mean, stddev_samp(value) AS stddev
+FROM ({_CLEAN_LONG}) GROUP BY feature, label"""
+
+OUTCOME_RATE_BY_INDICATOR_VALUE = f"""WITH {CHECKED_SURVEY}
+SELECT feature, value, count(*) AS rows, count(*) FILTER (WHERE label = 1) AS positives,
+       (count(*) FILTER (WHERE label = 1))::DOUBLE / count(*) AS rate
+FROM ({_CLEAN_LONG}) GROUP BY feature, value"""
+
+FEATURE_VECTOR_POSITIONS = f"""WITH {CHECKED_SURVEY}
+SELECT c.resp_id, s.position, s.feature, c.value
+FROM ({_CLEAN_LONG}) c JOIN feature_spec s ON s.feature = c.feature"""
+
+_RISK = risk_sql()
+
+RULE_CONFUSION_AND_F1 = f"""WITH {CHECKED_SURVEY},
+scored AS (SELECT CASE WHEN resp_id % 5 = 0 THEN 'held' ELSE 'kept' END AS side,
+                  {RAW_LABEL} AS y, CASE WHEN {_RISK} >= 80 THEN 1 ELSE 0 END AS p FROM clean),
+per AS (SELECT side, count(*) FILTER (WHERE y = 1 AND p = 1) AS tp, count(*) FILTER (WHERE y <> 1 AND p = 1) AS fp,
+               count(*) FILTER (WHERE y = 1 AND p = 0) AS fn, count(*) FILTER (WHERE y <> 1 AND p = 0) AS tn
+        FROM (SELECT side, y, p FROM scored UNION ALL SELECT 'all', y, p FROM scored) GROUP BY side)
+SELECT side, tp, fp, fn, tn,
+       CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1 FROM per"""
+
+RISK_THRESHOLD_SWEEP = f"""WITH {CHECKED_SURVEY},
+r AS (SELECT CAST({_RISK} AS INTEGER) AS risk, {RAW_LABEL} AS y FROM clean),
+t AS (SELECT range AS t FROM range((SELECT min(risk) FROM r), (SELECT max(risk) FROM r) + 1)),
+c AS (SELECT t.t, count(*) FILTER (WHERE r.y = 1 AND r.risk >= t.t) AS tp,
+             count(*) FILTER (WHERE r.y <> 1 AND r.risk >= t.t) AS fp,
+             count(*) FILTER (WHERE r.y = 1 AND r.risk < t.t) AS fn
+      FROM t, r GROUP BY t.t)
+SELECT CAST(t AS INTEGER) AS t, tp, fp, fn,
+       CASE WHEN tp + fp = 0 THEN NULL ELSE tp::DOUBLE / (tp + fp) END AS precision,
+       CASE WHEN tp + fn = 0 THEN NULL ELSE tp::DOUBLE / (tp + fn) END AS recall,
+       CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1 FROM c"""
+
+_DISTINCT_POS = "(SELECT topic, kafka_partition, kafka_offset, any_value(msg_ts) AS msg_ts FROM health_messages GROUP BY ALL)"
+
+TOPIC_PARTITION_OFFSETS = """
+SELECT topic, kafka_partition, min(kafka_offset) AS min_offset, max(kafka_offset) AS max_offset,
+       count(*) AS records, CAST(sum(n - 1) AS BIGINT) AS repeated_rows,
+       max(kafka_offset) - min(kafka_offset) + 1 - count(*) AS missing,
+       min(ts_min) AS first_ts, max(ts_max) AS last_ts
+FROM (SELECT topic, kafka_partition, kafka_offset, count(*) AS n, min(msg_ts) AS ts_min, max(msg_ts) AS ts_max
+      FROM health_messages GROUP BY ALL)
+GROUP BY topic, kafka_partition"""
+
+LATE_RECORD_REPORT = f"""
+SELECT topic, kafka_partition, kafka_offset, msg_ts,
+       (epoch_us(prior_max) - epoch_us(msg_ts)) / 1e6 AS lag_seconds
+FROM (SELECT *, max(msg_ts) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+      FROM {_DISTINCT_POS})
+WHERE msg_ts < prior_max"""
+
+PAYLOAD_SIZE_PROFILE = """
+SELECT topic, count(*) AS records, count(*) FILTER (WHERE msg_value IS NULL) AS null_payloads,
+       min(octet_length(msg_value)) AS min_bytes, max(octet_length(msg_value)) AS max_bytes,
+       avg(octet_length(msg_value)) AS avg_bytes, count(*) FILTER (WHERE octet_length(msg_value) > 4096) AS over_4k
+FROM health_messages GROUP BY topic"""
+
+HEAVY_HITTER_SITES = """
+SELECT site, records FROM (
+  SELECT CAST(msg_key AS VARCHAR) AS site, count(*) AS records, sum(count(*)) OVER () AS n
+  FROM health_messages WHERE msg_key IS NOT NULL GROUP BY 1)
+WHERE records >= 0.01 * n"""
+
+DEDUPE_TOPIC_RECORDS = """
+WITH pos AS (SELECT topic, kafka_partition, kafka_offset, any_value(msg_ts) AS msg_ts, any_value(msg_key) AS msg_key,
+                    any_value(msg_value) AS msg_value, count(*) AS copies
+             FROM health_messages GROUP BY topic, kafka_partition, kafka_offset)
+SELECT p.topic, p.kafka_partition, p.kafka_offset, p.msg_ts, p.msg_key, p.msg_value, p.copies,
+       EXISTS (SELECT 1 FROM pos q WHERE q.topic = p.topic AND q.kafka_partition = p.kafka_partition
+               AND q.kafka_offset < p.kafka_offset AND p.msg_value IS NOT NULL AND q.msg_value = p.msg_value
+               AND q.msg_key IS NOT DISTINCT FROM p.msg_key) AS resend
+FROM pos p"""
+
+SHARED_LABEL_WEIGHTS = """
+WITH f AS (SELECT 'quality' AS flag, quality AS value FROM labels WHERE quality IS NOT NULL
+           UNION ALL SELECT 'toxic', toxic FROM labels WHERE toxic IS NOT NULL),
+c AS (SELECT flag, CAST(value AS INTEGER) AS value, count(*) AS rows FROM f GROUP BY ALL)
+SELECT flag, value, rows,
+       sum(rows) OVER (PARTITION BY flag)::DOUBLE / (count(*) OVER (PARTITION BY flag) * rows) AS weight,
+       CASE WHEN sum(CASE WHEN value = 1 THEN rows ELSE 0 END) OVER (PARTITION BY flag) = 0 THEN NULL
+            ELSE sum(CASE WHEN value = 0 THEN rows ELSE 0 END) OVER (PARTITION BY flag)::DOUBLE
+                 / sum(CASE WHEN value = 1 THEN rows ELSE 0 END) OVER (PARTITION BY flag) END AS ratio
+FROM c"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "clean_survey_table": CLEAN_SURVEY_TABLE,
+    "clean_survey_rejects": CLEAN_SURVEY_REJECTS,
+    "split_class_counts": SPLIT_CLASS_COUNTS,
+    "health_view_split_counts": HEALTH_VIEW_SPLIT_COUNTS,
+    "multiclass_stratified_split": MULTICLASS_SPLIT_COUNTS,
+    "indicator_value_histogram": INDICATOR_VALUE_HISTOGRAM,
+    "indicator_means_by_outcome": INDICATOR_MEANS_BY_OUTCOME,
+    "outcome_rate_by_indicator_value": OUTCOME_RATE_BY_INDICATOR_VALUE,
+    "feature_vector_positions": FEATURE_VECTOR_POSITIONS,
+    "rule_confusion_and_f1": RULE_CONFUSION_AND_F1,
+    "risk_threshold_sweep": RISK_THRESHOLD_SWEEP,
+    "topic_partition_offsets": TOPIC_PARTITION_OFFSETS,
+    "late_record_report": LATE_RECORD_REPORT,
+    "payload_size_profile": PAYLOAD_SIZE_PROFILE,
+    "heavy_hitter_sites": HEAVY_HITTER_SITES,
+    "dedupe_topic_records": DEDUPE_TOPIC_RECORDS,
+    "shared_label_weights": SHARED_LABEL_WEIGHTS,
+}
