@@ -74,17 +74,20 @@ def checked_distinct(survey: DataFrame, spec: Sequence[FeatureSpec]) -> DataFram
     return with_reject_reason(survey, spec).select(*cols, "reason", "feature").distinct()
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and continue from the copy.
-
-    Used where a wide row check feeds several branches: the branches read the
-    stored rows instead of recomputing them, and the optimizer plans them over a
-    plain scan rather than over the check expressions.
+def materialized(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as a parquet table under the session's checkpoint folder and
+    continue from the stored copy.
+
+    Used where a wide row check feeds several branches: the rows are computed
+    once, the branches read the stored columns, and the optimizer plans them over
+    a plain scan rather than over the check expressions. On a cluster the folder
+    is shared storage, so the copy survives the loss of any executor.
     """
-    from screenwise.sources.tables import checkpoint_root
+    from screenwise.sources.tables import new_run_dir
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def clean_and_rejects(survey: DataFrame, spec: Sequence[FeatureSpec]) -> tuple[DataFrame, DataFrame]:
@@ -97,7 +100,7 @@ def clean_and_rejects(survey: DataFrame, spec: Sequence[FeatureSpec]) -> tuple[D
     combines map-side even for a key holding a large share of the rows.
     """
     cols = survey.columns
-    checked = materialized(checked_distinct(survey, spec))
+    checked = materialized(checked_distinct(survey, spec), "checked-survey")
     passing = checked.where(F.col("reason").isNull())
     per_key = passing.groupBy(SURVEY_KEY).agg(
         F.count(F.lit(1)).alias("_rows"), F.any_value(F.struct(*[c for c in cols if c != SURVEY_KEY])).alias("_row")

@@ -89,24 +89,33 @@ def logistic_coefficient_stability(spark: SparkSession, tables_dir: str, groups:
 # ---------------------------------------------------------------- search
 
 
+# Fits of a search run concurrently from this many driver threads; each fit is
+# still a distributed job, the threads only overlap their scheduling.
+SEARCH_THREADS = 4
+
+
 def cross_validate(
     folded: DataFrame,
     family: str,
     candidates: Sequence[Mapping[str, Any]],
     k: int,
     key_cols: Sequence[str],
+    threads: int = SEARCH_THREADS,
 ) -> list[list[float]]:
     """Class-1 F1 of every candidate on every fold, fitting on the other folds."""
-    scores = []
-    for params in candidates:
-        per_fold = []
-        for f in range(k):
-            fit_rows = folded.where(F.col("fold") != f)
-            model = md.fit(fit_rows, family, params, key_cols=key_cols)
-            scored = md.predict(model, folded.where(F.col("fold") == f).select("label", *INDICATORS))
-            per_fold.append(class_f1(scored, "label", "prediction"))
-        scores.append(per_fold)
-    return scores
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(task: tuple[int, int]) -> float:
+        ci, f = task
+        fit_rows = folded.where(F.col("fold") != f)
+        model = md.fit(fit_rows, family, candidates[ci], key_cols=key_cols)
+        scored = md.predict(model, folded.where(F.col("fold") == f).select("label", *INDICATORS))
+        return class_f1(scored, "label", "prediction")
+
+    tasks = [(ci, f) for ci in range(len(candidates)) for f in range(k)]
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        results = list(pool.map(one, tasks))
+    return [results[ci * k : (ci + 1) * k] for ci in range(len(candidates))]
 
 
 def best_index(means: Sequence[float]) -> int:

@@ -24,6 +24,7 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -45,9 +46,20 @@ GRIDS: dict[str, dict[str, list[Any]]] = {
 }
 
 MAX_TREE_DEPTH = 30
-FOREST_PARTITIONS = 8
 DEFAULT_SEED = 7
 
+# Rows per partition of fitting data. Iterative learners run one job per
+# iteration or tree level, so small inputs are packed into few partitions and
+# large ones are spread at this size.
+ROWS_PER_PARTITION = 200_000
+MAX_FIT_PARTITIONS = 4096
+
+
+def fit_partitions(n_rows: int) -> int:
+    """Partitions for fitting ``n_rows``: a function of the row count only, so a
+    seeded learner sees the same partitioning whatever the input layout."""
+    return max(1, min(MAX_FIT_PARTITIONS, -(-n_rows // ROWS_PER_PARTITION)))
+
 
 def grid_candidates(family: str) -> list[dict[str, Any]]:
     """Every parameter combination of a family's grid, in grid order."""
@@ -66,7 +78,7 @@ def assembler(features: Sequence[str] = INDICATORS) -> VectorAssembler:
 def _stable_order(df: DataFrame, key_cols: Sequence[str] | None, partitions: int) -> DataFrame:
     """Fix partitioning and row order so a seeded tree learner is reproducible."""
     if not key_cols:
-        return df
+        return df.repartition(partitions)
     return df.repartition(partitions, *key_cols).sortWithinPartitions(*key_cols)
 
 
@@ -98,6 +110,8 @@ def estimator(family: str, params: Mapping[str, Any], n_rows: int, features: Seq
             impurity="gini",
             bootstrap=True,
             maxBins=128,
+            maxMemoryInMB=1024,
+            cacheNodeIds=True,
             seed=seed,
         )
     if family == "boosted_trees":
@@ -132,11 +146,14 @@ def fit(
     weighted = (
         with_ratio_weights(data, "label") if family == "boosted_trees" else with_balanced_weights(data, "label")
     )
-    if family != "logistic_regression":
-        weighted = _stable_order(weighted, key_cols, FOREST_PARTITIONS)
-    n_rows = weighted.count() if family == "logistic_regression" else 0
-    pipeline = Pipeline(stages=[assembler(features), estimator(family, params, n_rows, features, seed)])
-    return pipeline.fit(weighted)
+    n_rows = data.count()
+    # Iterative learners pass over the input once per iteration: keep it stored.
+    weighted = _stable_order(weighted, key_cols, fit_partitions(n_rows)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pipeline = Pipeline(stages=[assembler(features), estimator(family, params, n_rows, features, seed)])
+        return pipeline.fit(weighted)
+    finally:
+        weighted.unpersist()
 
 
 def predict(model: PipelineModel, df: DataFrame, probability: bool = False) -> DataFrame:
