@@ -277,3 +277,70 @@ def dedupe_positions_stream(
 def stream_dedupe_topic_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "dedupe-stream")
     return dedupe_positions_stream(spark, topic_table_store(tables_dir), run_dir, list(TOPICS))
+
+
+# ---------------------------------------------------------------- delivery guarantees
+
+
+def dedupe_scored(scored: DataFrame) -> DataFrame:
+    """One scored message per source position, with the number of copies seen.
+
+    At-least-once delivery (a redelivered input record, a replayed micro-batch
+    on a Kafka sink) leaves copies of a scored message in the output topic; they
+    carry the same source position, so one grouping keeps one of each.
+    """
+    pos = ["topic", "kafka_partition", "kafka_offset"]
+    values = [c for c in scored.columns if c not in pos]
+    return scored.groupBy(*pos).agg(
+        *[F.any_value(c).alias(c) for c in values], F.count(F.lit(1)).alias("copies")
+    )
+
+
+def deduplicate_scored_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the stored topics, read the output topic back and remove duplicate
+    scored messages (copies of a record at one position are scored each time)."""
+    run_dir = new_run_dir(spark, "dedupe-scored")
+    sink = score_topics(spark, topic_table_store(tables_dir), run_dir, list(TOPICS), "quarantine")
+    return dedupe_scored(read_scored(spark, sink, OUT_TOPIC))
+
+
+def exactly_once_scoring(
+    spark: SparkSession,
+    source: TopicStore,
+    run_dir: str,
+    topics: Sequence[str] | None = None,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Score each record position exactly once across failures and restarts.
+
+    Positions already delivered are kept in checkpointed streaming state, so a
+    record delivered again (however late) is not scored twice; each micro-batch
+    is written to its own ``batch_id`` folder with overwrite, so a batch that is
+    re-run after a failure replaces its earlier partial output instead of adding
+    to it. Returns the delivered rows.
+    """
+    model = load_model(model_path) if model_path else _saved_rule(spark, run_dir)
+    records = read_topic_stream(spark, source, topics)
+    fresh = records.dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
+    decoded = with_decoded(fresh, "msg_value").where("valid")
+    scored = score(model, decoded.select("topic", "kafka_partition", "kafka_offset", *INDICATORS), "float")
+    out = os.path.join(run_dir, "delivered")
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+
+    q = (
+        scored.writeStream.outputMode("append")
+        .foreachBatch(deliver)
+        .option("checkpointLocation", os.path.join(run_dir, "checkpoints", "exactly-once"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    await_all([q])
+    return spark.read.parquet(out)
+
+
+def exactly_once_topic_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_dir = new_run_dir(spark, "exactly-once")
+    delivered = exactly_once_scoring(spark, topic_table_store(tables_dir), run_dir, list(TOPICS))
+    return delivered.select("topic", "kafka_partition", "kafka_offset", *INDICATORS, "prediction")

@@ -74,3 +74,22 @@ def test_read_topics_ignores_unknown_topics(spark, scratch):
     publish(msgs, store, "t")
     assert read_topics(spark, store, ["t", "nope"]).count() == 4
     assert read_topics(spark, store, ["nope"]).count() == 0
+
+
+def test_exactly_once_survives_rerun_and_redelivery(spark, scratch):
+    from screenwise.streaming.jobs import dedupe_scored, exactly_once_scoring
+
+    store = TopicStore.directory(os.path.join(scratch, "in"))
+    _, msgs = indicator_rows(spark, 30)
+    publish(msgs, store, "t")
+    run = os.path.join(scratch, "run")
+    first = exactly_once_scoring(spark, TopicStore.stored_table(store.topic_path("t")), run, ["t"]).count()
+    assert first == 30
+    # Redeliver the same records (same positions) as a new file of the topic.
+    records = read_topics(spark, store, ["t"])
+    records.write.mode("append").parquet(store.topic_path("t"))
+    again = exactly_once_scoring(spark, TopicStore.stored_table(store.topic_path("t")), run, ["t"])
+    assert again.count() == 30
+    assert again.select("topic", "kafka_partition", "kafka_offset").distinct().count() == 30
+    deduped = dedupe_scored(again.drop("batch_id").unionByName(again.drop("batch_id")))
+    assert deduped.count() == 30 and {r.copies for r in deduped.collect()} == {2}
