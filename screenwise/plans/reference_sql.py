@@ -221,6 +221,112 @@ SELECT flag, value, rows,
                  / sum(CASE WHEN value = 1 THEN rows ELSE 0 END) OVER (PARTITION BY flag) END AS ratio
 FROM c"""
 
+
+PREPARE_OFFLINE_ONLINE_SETS = f"""WITH
+c1 AS (SELECT CAST({RAW_LABEL} AS BIGINT) AS label, count(*) AS n_c FROM health_survey
+       WHERE {RAW_LABEL} IN (0, 1) GROUP BY 1),
+s1 AS {_quota('c1', 'offline', 'online')}
+SELECT 'offline' AS side, label, CAST(kept AS BIGINT) AS rows FROM s1
+UNION ALL SELECT 'online', label, CAST(n_c - kept AS BIGINT) FROM s1
+"""
+
+_TRAIN_COUNTS = f"""{CHECKED_SURVEY},
+c1 AS (SELECT CAST({RAW_LABEL} AS INTEGER) AS label, count(*) AS n_c FROM clean GROUP BY 1),
+s1 AS {_quota('c1', 'offline', 'online')},
+c2 AS (SELECT label, kept AS n_c FROM s1),
+s2 AS {_quota('c2', 'train', 'test')},
+sides AS (SELECT 'online' AS side, label, n_c - kept AS rows FROM s1
+          UNION ALL SELECT 'train', label, kept FROM s2
+          UNION ALL SELECT 'test', label, n_c - kept FROM s2)"""
+
+ALL_ONES_BASELINE_F1 = f"""WITH {_TRAIN_COUNTS}
+SELECT side, CAST(sum(CASE WHEN label = 1 THEN rows ELSE 0 END) AS BIGINT) AS positives,
+       CAST(sum(rows) AS BIGINT) AS rows,
+       CASE WHEN sum(rows) = 0 THEN 0.0
+            ELSE 2.0 * sum(CASE WHEN label = 1 THEN rows ELSE 0 END) / (sum(CASE WHEN label = 1 THEN rows ELSE 0 END) + sum(rows)) END AS f1
+FROM sides GROUP BY side"""
+
+BALANCED_CLASS_WEIGHTS = f"""WITH {_TRAIN_COUNTS}
+SELECT label, CAST(rows AS BIGINT) AS rows,
+       sum(rows) OVER ()::DOUBLE / (count(*) OVER () * rows) AS weight
+FROM sides WHERE side = 'train'"""
+
+NEGATIVE_POSITIVE_RATIO = f"""WITH {_TRAIN_COUNTS}
+SELECT CAST(sum(CASE WHEN label = 0 THEN rows ELSE 0 END) AS BIGINT) AS negatives,
+       CAST(sum(CASE WHEN label = 1 THEN rows ELSE 0 END) AS BIGINT) AS positives,
+       CASE WHEN sum(CASE WHEN label = 1 THEN rows ELSE 0 END) = 0 THEN NULL
+            ELSE sum(CASE WHEN label = 0 THEN rows ELSE 0 END)::DOUBLE / sum(CASE WHEN label = 1 THEN rows ELSE 0 END) END AS ratio
+FROM sides WHERE side = 'train'"""
+
+_GRID = """grid(family, candidate, threshold, ord) AS (VALUES
+  ('risk', 0, 70.0, 0), ('risk', 1, 75.0, 0), ('risk', 2, 80.0, 0), ('risk', 3, 85.0, 0), ('risk', 4, 90.0, 0),
+  ('bmi', 0, 25.0, 1), ('bmi', 1, 30.0, 1), ('bmi', 2, 35.0, 1))"""
+
+_RULE_SCORES = f"""{CHECKED_SURVEY}, {_GRID},
+scored AS (
+  SELECT g.family, g.candidate, g.threshold, g.ord, c.resp_id, c.{RAW_LABEL} AS y,
+         CASE WHEN (CASE WHEN g.family = 'risk' THEN {_RISK} ELSE c.BMI END) >= g.threshold THEN 1 ELSE 0 END AS p
+  FROM clean c, grid g),
+cv AS (
+  SELECT family, candidate, threshold, ord, list(f1 ORDER BY fold) AS fold_f1, avg(f1) AS mean_f1
+  FROM (SELECT family, candidate, threshold, ord, resp_id % 2 AS fold,
+               CASE WHEN 2 * count(*) FILTER (WHERE y = 1 AND p = 1) + count(*) FILTER (WHERE y <> 1 AND p = 1)
+                         + count(*) FILTER (WHERE y = 1 AND p = 0) = 0 THEN 0.0
+                    ELSE 2.0 * count(*) FILTER (WHERE y = 1 AND p = 1)
+                         / (2 * count(*) FILTER (WHERE y = 1 AND p = 1) + count(*) FILTER (WHERE y <> 1 AND p = 1)
+                            + count(*) FILTER (WHERE y = 1 AND p = 0)) END AS f1
+        FROM scored WHERE resp_id % 5 <> 0 GROUP BY ALL)
+  GROUP BY family, candidate, threshold, ord),
+best AS (SELECT * FROM cv QUALIFY row_number() OVER (PARTITION BY family ORDER BY mean_f1 DESC, candidate) = 1),
+test AS (
+  SELECT family, candidate,
+         CASE WHEN 2 * count(*) FILTER (WHERE y = 1 AND p = 1) + count(*) FILTER (WHERE y <> 1 AND p = 1)
+                   + count(*) FILTER (WHERE y = 1 AND p = 0) = 0 THEN 0.0
+              ELSE 2.0 * count(*) FILTER (WHERE y = 1 AND p = 1)
+                   / (2 * count(*) FILTER (WHERE y = 1 AND p = 1) + count(*) FILTER (WHERE y <> 1 AND p = 1)
+                      + count(*) FILTER (WHERE y = 1 AND p = 0)) END AS test_f1
+  FROM scored WHERE resp_id % 5 = 0 GROUP BY family, candidate)"""
+
+CV_F1_OF_RULE_GRID = f"""WITH {_RULE_SCORES}
+SELECT family, candidate, threshold, fold_f1, mean_f1 FROM cv"""
+
+BEST_CANDIDATE_PER_FAMILY = f"""WITH {_RULE_SCORES}
+SELECT family, candidate, threshold, mean_f1 FROM best"""
+
+FAMILY_LEADERBOARD = f"""WITH {_RULE_SCORES},
+board AS (SELECT b.family, b.candidate, b.threshold, b.mean_f1 AS cv_f1, t.test_f1, b.ord
+          FROM best b JOIN test t USING (family, candidate))
+SELECT family, candidate, threshold, cv_f1, test_f1,
+       (test_f1 > 0 AND family = (SELECT family FROM board WHERE test_f1 > 0 ORDER BY test_f1 DESC, ord LIMIT 1)) AS chosen
+FROM board"""
+
+_ALL_CELLS = " UNION ALL ".join(
+    f"SELECT '{f}' AS col, CAST({f} AS DOUBLE) AS value, "
+    + ("0.0 AS lo, 1.0 AS hi" if f == RAW_LABEL else f"{_LO.format(f=f)} AS lo, {_HI.format(f=f)} AS hi")
+    + " FROM health_survey"
+    for f in (RAW_LABEL, *INDICATORS)
+)
+
+SURVEY_QUALITY_REPORT = f"""
+SELECT col AS "column", count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS nulls,
+       count(*) FILTER (WHERE isnan(value)) AS nans,
+       count(*) FILTER (WHERE value IS NOT NULL AND NOT isnan(value) AND (value <> floor(value) OR value < lo OR value > hi)) AS out_of_range,
+       count(DISTINCT value) AS distinct_values,
+       CAST(NULL AS BIGINT) AS repeated_rows, CAST(NULL AS BIGINT) AS repeated_ids
+FROM ({_ALL_CELLS}) GROUP BY col
+UNION ALL
+SELECT '__rows__', NULL, NULL, NULL, NULL, NULL,
+       (SELECT count(*) FROM health_survey) - (SELECT count(*) FROM (SELECT DISTINCT {_COLS} FROM health_survey)),
+       (SELECT count(*) FROM (SELECT resp_id FROM (SELECT DISTINCT {_COLS} FROM health_survey) GROUP BY resp_id HAVING count(*) > 1))
+"""
+
+_VARS = [*INDICATORS, RAW_LABEL]
+INDICATOR_CORRELATION_MATRIX = f"""WITH {CHECKED_SURVEY}
+""" + " UNION ALL ".join(
+    f"SELECT '{a}' AS a, '{b}' AS b, CASE WHEN isnan(corr({a}, {b})) THEN NULL ELSE corr({a}, {b}) END AS corr FROM clean"
+    for a in _VARS for b in _VARS if a != b
+)
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_survey_table": CLEAN_SURVEY_TABLE,
     "clean_survey_rejects": CLEAN_SURVEY_REJECTS,
@@ -239,4 +345,13 @@ REFERENCE_SQL: dict[str, str] = {
     "heavy_hitter_sites": HEAVY_HITTER_SITES,
     "dedupe_topic_records": DEDUPE_TOPIC_RECORDS,
     "shared_label_weights": SHARED_LABEL_WEIGHTS,
+    "prepare_offline_online_sets": PREPARE_OFFLINE_ONLINE_SETS,
+    "all_ones_baseline_f1": ALL_ONES_BASELINE_F1,
+    "balanced_class_weights": BALANCED_CLASS_WEIGHTS,
+    "negative_positive_ratio": NEGATIVE_POSITIVE_RATIO,
+    "cv_f1_of_rule_grid": CV_F1_OF_RULE_GRID,
+    "best_candidate_per_family": BEST_CANDIDATE_PER_FAMILY,
+    "family_leaderboard": FAMILY_LEADERBOARD,
+    "survey_quality_report": SURVEY_QUALITY_REPORT,
+    "indicator_correlation_matrix": INDICATOR_CORRELATION_MATRIX,
 }

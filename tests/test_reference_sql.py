@@ -30,12 +30,23 @@ JOBS = {
     "heavy_hitter_sites": mj.heavy_hitter_sites,
     "dedupe_topic_records": mj.dedupe_topic_records,
     "shared_label_weights": pj.shared_label_weights,
+    "prepare_offline_online_sets": sj.prepare_offline_online_sets,
+    "all_ones_baseline_f1": pj.all_ones_baseline_f1,
+    "balanced_class_weights": pj.balanced_class_weights,
+    "negative_positive_ratio": pj.negative_positive_ratio,
+    "cv_f1_of_rule_grid": pj.cv_f1_of_rule_grid,
+    "best_candidate_per_family": pj.best_candidate_per_family,
+    "family_leaderboard": pj.family_leaderboard,
+    "survey_quality_report": sj.survey_quality_report,
+    "indicator_correlation_matrix": pj.indicator_correlation_matrix,
 }
 
 TABLES = ["health_survey", "health_messages", "feature_spec", "orders", "embeddings", "labels", "events"]
 
 
 def norm(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
