@@ -83,24 +83,28 @@ def late_records(records: DataFrame) -> DataFrame:
 def dedupe_with_resends(records: DataFrame) -> DataFrame:
     """One row per record position with its number of copies, and ``resend``:
     an earlier offset of the same partition carries an equal non-null payload
-    and an equal key (two null keys are equal)."""
+    and an equal key (two null keys are equal).
+
+    Payloads are compared through their SHA-256 digest, so the grouping and the
+    join shuffle 32 bytes per record instead of payloads of many kilobytes.
+    """
     per_position = records.groupBy(*POSITION).agg(
         F.count(F.lit(1)).alias("copies"),
         F.any_value("msg_ts").alias("msg_ts"),
         F.any_value("msg_key").alias("msg_key"),
         F.any_value("msg_value").alias("msg_value"),
-    )
+    ).withColumn("_digest", F.sha2(F.col("msg_value"), 256))
     firsts = (
         per_position.where(F.col("msg_value").isNotNull())
-        .groupBy("topic", "kafka_partition", "msg_key", "msg_value")
+        .groupBy("topic", "kafka_partition", "msg_key", "_digest")
         .agg(F.min("kafka_offset").alias("_first"))
-        .withColumnsRenamed({"topic": "_t", "kafka_partition": "_p", "msg_key": "_k", "msg_value": "_v"})
+        .withColumnsRenamed({"topic": "_t", "kafka_partition": "_p", "msg_key": "_k", "_digest": "_d"})
     )
     cond = (
         (per_position["topic"] == firsts["_t"])
         & (per_position["kafka_partition"] == firsts["_p"])
         & per_position["msg_key"].eqNullSafe(firsts["_k"])
-        & (per_position["msg_value"] == firsts["_v"])
+        & (per_position["_digest"] == firsts["_d"])
     )
     joined = per_position.join(firsts, cond, "left")
     return joined.select(

@@ -127,10 +127,9 @@ def stratified_fold_assignment(spark: SparkSession, tables_dir: str) -> DataFram
 def split_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per (side, label) after the side split, the train/test split and the folds.
 
-    The three assignments are chained on one lineage and counted together; the
-    clean table is written once to a scratch table so it is not recomputed.
+    The three assignments are chained on one lineage and counted together.
     """
-    clean = labelled(clean_survey(spark, tables_dir)).checkpoint()
+    clean = labelled(clean_survey(spark, tables_dir))
     sides = stratified_split(clean, "label", [SURVEY_KEY], HELD_FRACTION, SIDE_SEED)
     offline = sides.where(F.col("side") == "offline").drop("side")
     tt = stratified_split(offline, "label", [SURVEY_KEY], HELD_FRACTION, TRAIN_TEST_SEED, kept="train", held="test")

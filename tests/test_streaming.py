@@ -93,3 +93,44 @@ def test_exactly_once_survives_rerun_and_redelivery(spark, scratch):
     assert again.select("topic", "kafka_partition", "kafka_offset").distinct().count() == 30
     deduped = dedupe_scored(again.drop("batch_id").unionByName(again.drop("batch_id")))
     assert deduped.count() == 30 and {r.copies for r in deduped.collect()} == {2}
+
+
+def stored_records(spark, rows):
+    from screenwise.sources.tables import RECORD_SCHEMA
+
+    return spark.createDataFrame(rows, RECORD_SCHEMA)
+
+
+def test_hourly_counts_and_dedupe_equal_batch_with_late_records(spark, scratch):
+    import datetime as dt
+
+    from screenwise.streaming.jobs import dedupe_positions_stream, hourly_site_volume
+
+    t0 = dt.datetime(2026, 3, 10, 12, 30)
+    ok = b'{' + b",".join(b'"%s": 1' % n.encode() for n in INDICATORS) + b'}'
+    # Made-up records: the second delivery holds a copy, a record five days late and a bad payload.
+    first = [("t", 0, i, t0 + dt.timedelta(minutes=20 * i), b"site-1" if i % 2 else None, ok) for i in range(10)]
+    second = [
+        ("t", 0, 3, first[3][3], first[3][4], ok),
+        ("t", 0, 10, t0 - dt.timedelta(days=5), b"site-2", ok),
+        ("t", 0, 11, t0 + dt.timedelta(hours=5), b"site-2", b"junk"),
+    ]
+    folder = os.path.join(scratch, "records")
+    stored_records(spark, first).write.parquet(folder)
+    run = os.path.join(scratch, "run")
+    store = TopicStore.stored_table(folder)
+    hourly_site_volume(spark, store, run, ["t"])
+    dedupe_positions_stream(spark, store, run, ["t"])
+    stored_records(spark, second).write.mode("append").parquet(folder)
+    hourly = hourly_site_volume(spark, store, run, ["t"])
+    dedup = dedupe_positions_stream(spark, store, run, ["t"])
+    everything = {(r[0], r[1], r[2]): r for r in first + second}
+    want = {}
+    for (_, _, _), r in everything.items():
+        hour = r[3].replace(minute=0, second=0, microsecond=0)
+        site = r[4].decode() if r[4] else None
+        rec, val = want.get((hour, site), (0, 0))
+        want[(hour, site)] = (rec + 1, val + (r[5] == ok))
+    got = {(r.hour, r.site): (r.records, r.valid) for r in hourly.collect()}
+    assert got == want
+    assert sorted(r.kafka_offset for r in dedup.collect()) == list(range(12))
