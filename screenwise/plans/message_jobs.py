@@ -58,9 +58,12 @@ def replay_from_offsets(
     for partitions not listed), exact repeats once."""
     rows = records.where(F.col("topic") == topic)
     if starts:
-        start_map = F.create_map(*[x for p, o in starts.items() for x in (F.lit(int(p)), F.lit(int(o)))])
-        start = F.element_at(start_map, F.col("kafka_partition"))
-        rows = rows.where(start.isNull() | (F.col("kafka_offset") >= start))
+        # Plain comparisons, so the scan can skip row groups by their statistics.
+        part, off = F.col("kafka_partition"), F.col("kafka_offset")
+        keep = ~part.isin(*[int(p) for p in starts])
+        for p, o in starts.items():
+            keep = keep | ((part == int(p)) & (off >= int(o)))
+        rows = rows.where(keep)
     return ts.records_once(rows).select(
         "kafka_partition", "kafka_offset", "msg_ts", payload_text(F.col("msg_value")).alias("value")
     )
