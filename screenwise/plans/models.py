@@ -142,7 +142,8 @@ def fit(
     ``rows`` needs the feature columns and a 0/1 ``label``; ``key_cols`` fix
     the row order for seeded tree learners.
     """
-    data = rows.select(*features, F.col(label).cast("double").alias("label"), *(key_cols or []))
+    extra = [k for k in (key_cols or []) if k not in features and k not in (label, "label")]
+    data = rows.select(*features, F.col(label).cast("double").alias("label"), *extra)
     weighted = (
         with_ratio_weights(data, "label") if family == "boosted_trees" else with_balanced_weights(data, "label")
     )
