@@ -12,11 +12,11 @@ from screenwise.operators import survey as sv
 from screenwise.operators.split import stratified_split
 from screenwise.plans import survey_jobs as sj
 from screenwise.sources import csv_exports as cx
-from screenwise.sources.tables import new_run_dir, read_table, write_csv_table
+from screenwise.sources.tables import new_run_dir, read_table, spread, write_csv_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "survey_csv_lines").select("file_name", "line_no", "line")
+    return spread(read_table(spark, tables_dir, "survey_csv_lines").select("file_name", "line_no", "line"))
 
 
 def ingest_survey_csv_exports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

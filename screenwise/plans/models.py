@@ -51,8 +51,8 @@ DEFAULT_SEED = 7
 # Rows per partition of fitting data. Iterative learners run one job per
 # iteration or tree level, so small inputs are packed into few partitions and
 # large ones are spread at this size.
-ROWS_PER_PARTITION = 200_000
-MAX_FIT_PARTITIONS = 4096
+ROWS_PER_PARTITION = 25_000
+MAX_FIT_PARTITIONS = 65_536
 
 
 def fit_partitions(n_rows: int) -> int:

@@ -29,9 +29,10 @@ def clean_line(line: Column) -> Column:
 
 
 def cells(line: Column) -> Column:
-    """Cells of a cleaned line: split outside quotes, trimmed, one pair of quotes removed."""
+    """Cells of a cleaned line: split outside quotes, trimmed, one pair of
+    surrounding quotes removed (and the inside trimmed)."""
     raw = F.split(line, _SPLIT)
-    return F.transform(raw, lambda c: F.regexp_replace(F.trim(c), '^"(.*)"$', "$1"))
+    return F.transform(raw, lambda c: F.trim(F.regexp_replace(F.trim(c), '^"(.*)"$', "$1")))
 
 
 def header_names(line: Column) -> Column:

@@ -62,12 +62,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
     return df
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) when it has fewer input splits than that.
+
+    Large inputs already have many splits and are left alone; a small input
+    whose per-row work is heavy (JSON decoding, text parsing) would otherwise
+    run in a handful of tasks. The split count is known at planning time.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "health_survey", SURVEY_SCHEMA)
 
 
 def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "health_messages", RECORD_SCHEMA)
+    """Stored topic records, spread over the cluster for decoding."""
+    return spread(read_table(spark, tables_dir, "health_messages", RECORD_SCHEMA))
 
 
 @dataclass(frozen=True)

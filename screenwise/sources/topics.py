@@ -148,12 +148,15 @@ def read_topic_stream(
     store: TopicStore,
     topics: Sequence[str] | None = None,
     max_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Records of the listed topics as a stream from the earliest offset.
 
     ``earliest`` applies to a query's first start only; a restarted query
     resumes from its checkpoint. ``max_per_trigger`` caps offsets (Kafka) or
-    files (directory) per micro-batch.
+    files (directory) per micro-batch. ``min_partitions`` splits each
+    micro-batch over at least that many tasks (Kafka's ``minPartitions``; for a
+    folder, a round-robin spread, useful when it holds few large files).
     """
     if store.kind == "kafka":
         if not topics:
@@ -161,6 +164,8 @@ def read_topic_stream(
         reader = _kafka_reader(spark.readStream, store, topics, "earliest")
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         return _from_kafka(reader.load())
     paths = _directory_paths(store, topics)
     if len(paths) != 1:
@@ -174,6 +179,8 @@ def read_topic_stream(
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     df = _with_headers(reader.parquet(path))
+    if min_partitions:
+        df = df.repartition(min_partitions)
     return df.where(F.col("topic").isin(*topics)) if (topics and store.table is not None) else df
 
 

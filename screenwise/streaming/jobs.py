@@ -57,6 +57,7 @@ def score_topics(
         topics=topics,
         on_invalid=on_invalid,
         quarantine_topic=QUARANTINE_TOPIC,
+        min_partitions=spark.sparkContext.defaultParallelism,
     )
     await_all(queries)
     return sink
