@@ -11,7 +11,8 @@ rank is computed without a window over a whole class (which would put every row
 of a class in one task): rows are bucketed by the top bits of the hash, bucket
 sizes are counted (a small table of classes x buckets), running bucket offsets
 are joined back, and rows are numbered within their bucket only. Buckets are
-uniform in size because the hash is, so the sort is spread over many tasks.
+uniform in size because the hash is, so the sort is spread over many tasks;
+their number follows the input's estimated size.
 """
 
 from __future__ import annotations
@@ -22,8 +23,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bits of the hash used as bucket: 2**16 buckets per class keep each sort small.
-DEFAULT_BUCKET_BITS = 16
+# Bucket bits are chosen from the optimizer's size estimate of the input, aiming
+# at this many bytes per bucket, within [MIN_BUCKET_BITS, MAX_BUCKET_BITS].
+BYTES_PER_BUCKET = 8 << 20
+MIN_BUCKET_BITS = 6
+MAX_BUCKET_BITS = 22
+DEFAULT_BUCKET_BITS = None
 
 # Stratifying by more classes than this is refused; it also bounds broadcast sizes.
 MAX_CLASSES = 100_000
@@ -44,13 +49,28 @@ def seeded_hash(seed: int, key_cols: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(int(seed)).cast("bigint"), *[F.col(c) for c in key_cols])
 
 
+def auto_bucket_bits(df: DataFrame) -> int:
+    """Bucket bits for ranking ``df``: enough buckets that each holds about
+    :data:`BYTES_PER_BUCKET`, from the optimizer's size estimate (no job runs).
+
+    The assignment of rows does not depend on the bucket count; only how the
+    ranking work is divided does.
+    """
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 16
+    buckets = max(1, size // BYTES_PER_BUCKET)
+    return max(MIN_BUCKET_BITS, min(MAX_BUCKET_BITS, buckets.bit_length()))
+
+
 def seeded_positions(
     df: DataFrame,
     label: str,
     key_cols: Sequence[str],
     seed: int,
     weight: str | None = None,
-    bits: int = DEFAULT_BUCKET_BITS,
+    bits: int | None = DEFAULT_BUCKET_BITS,
 ) -> tuple[DataFrame, DataFrame]:
     """Running position of every row within its class, in seeded hash order.
 
@@ -60,6 +80,8 @@ def seeded_positions(
     Rows with equal keys are adjacent; their order among themselves is arbitrary,
     which cannot matter because they are identical in the key.
     """
+    if bits is None:
+        bits = auto_bucket_bits(df)
     if not 1 <= bits <= 30:
         raise ValueError("bucket bits must be between 1 and 30")
     w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
@@ -139,7 +161,7 @@ def stratified_split(
     kept: str = "offline",
     held: str = "online",
     side_col: str = "side",
-    bits: int = DEFAULT_BUCKET_BITS,
+    bits: int | None = DEFAULT_BUCKET_BITS,
 ) -> DataFrame:
     """Add ``side_col``: ``kept`` for the quota of each class, ``held`` for the rest.
 
@@ -161,7 +183,7 @@ def stratified_folds(
     k: int = 2,
     seed: int = 0,
     fold_col: str = "fold",
-    bits: int = DEFAULT_BUCKET_BITS,
+    bits: int | None = DEFAULT_BUCKET_BITS,
 ) -> DataFrame:
     """Add ``fold_col`` in 0..k-1: the r-th row of a class in seeded order goes to
     fold (r - 1) mod k, so fold sizes per class differ by at most one, larger first."""
@@ -182,7 +204,7 @@ def stratified_folds(
 
 
 def stratified_sample(
-    df: DataFrame, label: str, key_cols: Sequence[str], per_class: int, seed: int = 0, bits: int = DEFAULT_BUCKET_BITS
+    df: DataFrame, label: str, key_cols: Sequence[str], per_class: int, seed: int = 0, bits: int | None = DEFAULT_BUCKET_BITS
 ) -> DataFrame:
     """Exactly ``min(per_class, class size)`` rows of every class, chosen by seed and key."""
     rows, _ = seeded_positions(df, label, key_cols, seed, bits=bits)
@@ -194,7 +216,7 @@ def split_with_copies(
     label: str,
     fraction: float | str = 0.2,
     seed: int = 0,
-    bits: int = DEFAULT_BUCKET_BITS,
+    bits: int | None = DEFAULT_BUCKET_BITS,
 ) -> DataFrame:
     """Stratified split of a table whose rows may repeat exactly.
 

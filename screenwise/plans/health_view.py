@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenwise.indicators import INDICATORS, RAW_LABEL, risk_score
-from screenwise.sources.tables import read_table
+from screenwise.sources.tables import read_table, spread
 
 
 def _byte(i: int) -> Column:
@@ -61,4 +61,4 @@ def health_view(orders: DataFrame) -> DataFrame:
 
 
 def read_health_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health_view(read_table(spark, tables_dir, "orders").select("o_orderkey"))
+    return health_view(spread(read_table(spark, tables_dir, "orders").select("o_orderkey")))

@@ -31,7 +31,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenwise.functions.metrics import with_balanced_weights, with_ratio_weights
 from screenwise.indicators import INDICATORS
 
 # Families in the order they are searched; the earlier family wins a tie.
@@ -128,6 +127,28 @@ def estimator(family: str, params: Mapping[str, Any], n_rows: int, features: Seq
     raise ValueError(f"unknown model family {family!r}")
 
 
+# Fitting more classes than this is refused (binary labels are the norm).
+MAX_FIT_CLASSES = 1000
+
+
+def class_weight_column(counts: Mapping[float, int], family: str) -> tuple[Any, int]:
+    """The weight column for a fit and the number of rows, from class counts.
+
+    Balanced weights ``n / (K n_c)`` for logistic regression and forests; for
+    boosted trees, positives weigh negatives/positives and negatives 1.
+    """
+    n = sum(counts.values())
+    if family == "boosted_trees":
+        neg, pos = counts.get(0.0, 0), counts.get(1.0, 0)
+        weights = {c: (neg / pos if (c == 1.0 and pos) else 1.0) for c in counts}
+    else:
+        weights = {c: n / (len(counts) * k) for c, k in counts.items()}
+    expr = F.lit(None).cast("double")
+    for c, w in weights.items():
+        expr = F.when(F.col("label") == F.lit(c), F.lit(float(w))).otherwise(expr)
+    return expr, n
+
+
 def fit(
     rows: DataFrame,
     family: str,
@@ -140,21 +161,25 @@ def fit(
     """Fit one family on ``rows`` with weights computed from these rows.
 
     ``rows`` needs the feature columns and a 0/1 ``label``; ``key_cols`` fix
-    the row order for seeded tree learners.
+    the row order for seeded tree learners. Class counts come from one small
+    aggregate; the assembled, weighted rows are partitioned by their number and
+    stored once for the learner's passes.
     """
     extra = [k for k in (key_cols or []) if k not in features and k not in (label, "label")]
     data = rows.select(*features, F.col(label).cast("double").alias("label"), *extra)
-    weighted = (
-        with_ratio_weights(data, "label") if family == "boosted_trees" else with_balanced_weights(data, "label")
-    )
-    n_rows = data.count()
-    # Iterative learners pass over the input once per iteration: keep it stored.
-    weighted = _stable_order(weighted, key_cols, fit_partitions(n_rows)).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = {r["label"]: int(r["count"]) for r in data.groupBy("label").count().limit(MAX_FIT_CLASSES + 1).collect()}
+    if len(counts) > MAX_FIT_CLASSES:
+        raise ValueError("too many classes to fit")
+    weight, n_rows = class_weight_column(counts, family)
+    stage = assembler(features)
+    prepared = stage.transform(data.withColumn("weight", weight))
+    ordered = _stable_order(prepared, extra or None, fit_partitions(n_rows))
+    stored = ordered.select("features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        pipeline = Pipeline(stages=[assembler(features), estimator(family, params, n_rows, features, seed)])
-        return pipeline.fit(weighted)
+        model = estimator(family, params, n_rows, features, seed).fit(stored)
     finally:
-        weighted.unpersist()
+        stored.unpersist()
+    return PipelineModel(stages=[stage, model])
 
 
 def predict(model: PipelineModel, df: DataFrame, probability: bool = False) -> DataFrame:
