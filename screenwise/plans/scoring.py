@@ -62,6 +62,17 @@ def python_model_udf(make_model: Callable[[], object], batch_size: int = 4096):
     rows arrive through Arrow, never one row at a time.
     """
 
+    # Ship the model factory's code with the UDF, so workers need not have this
+    # library installed to rebuild the model object.
+    import sys
+
+    from pyspark import cloudpickle
+
+    for name in {make_model.__module__, __name__}:
+        module = sys.modules.get(name)
+        if module is not None and name != "__main__":
+            cloudpickle.register_pickle_by_value(module)
+
     def make_predict_fn():
         model = make_model()
 
