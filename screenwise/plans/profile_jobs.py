@@ -72,27 +72,37 @@ def all_ones_baseline_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _fold_f1_table(rows: DataFrame, fold: Column) -> DataFrame:
-    """Class-1 F1 of every rule candidate per fold, from one pass over the rows."""
-    y = F.col(RAW_LABEL) == 1
-    aggs = []
-    for family, cand, t in RULE_GRID:
-        p = _rule_value(family) >= t
-        for name, cond in (("tp", y & p), ("fp", ~y & p), ("fn", y & ~p)):
-            aggs.append(F.count_if(cond).alias(f"{family}_{cand}_{name}"))
-    per_fold = rows.groupBy(fold.alias("fold")).agg(*aggs)
+def _candidate_predictions(rows: DataFrame, *group: Column) -> DataFrame:
+    """One row per (input row, rule candidate) with its prediction.
+
+    The expansion is narrow and the grouping that follows combines map-side,
+    so the aggregate stays small enough for whole-stage code generation.
+    """
     entries = F.array(
         *[
             F.struct(
                 F.lit(family).alias("family"),
                 F.lit(cand).alias("candidate"),
                 F.lit(float(t)).alias("threshold"),
-                f1_from_counts(F.col(f"{family}_{cand}_tp"), F.col(f"{family}_{cand}_fp"), F.col(f"{family}_{cand}_fn")).alias("f1"),
+                (_rule_value(family) >= t).alias("p"),
             )
             for family, cand, t in RULE_GRID
         ]
     )
-    return per_fold.select("fold", F.inline(entries))
+    return rows.select(*group, (F.col(RAW_LABEL) == 1).alias("y"), F.inline(entries))
+
+
+def _rule_f1(df: DataFrame, by: list[str]) -> DataFrame:
+    y, p = F.col("y"), F.col("p")
+    counts = df.groupBy(*by).agg(
+        F.count_if(y & p).alias("tp"), F.count_if(~y & p).alias("fp"), F.count_if(y & ~p).alias("fn")
+    )
+    return counts.withColumn("f1", f1_from_counts(F.col("tp"), F.col("fp"), F.col("fn"))).drop("tp", "fp", "fn")
+
+
+def _fold_f1_table(rows: DataFrame, fold: Column) -> DataFrame:
+    """Class-1 F1 of every rule candidate per fold, from one pass over the rows."""
+    return _rule_f1(_candidate_predictions(rows, fold.alias("fold")), ["fold", "family", "candidate", "threshold"])
 
 
 def cv_f1_of_rule_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,30 +127,8 @@ def family_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     best = best_candidate_per_family(spark, tables_dir)
     held = sj.clean_survey(spark, tables_dir).where(_held())
-    y = F.col(RAW_LABEL) == 1
-    aggs = []
-    for family, cand, t in RULE_GRID:
-        p = _rule_value(family) >= t
-        aggs += [
-            F.count_if(y & p).alias(f"{family}_{cand}_tp"),
-            F.count_if(~y & p).alias(f"{family}_{cand}_fp"),
-            F.count_if(y & ~p).alias(f"{family}_{cand}_fn"),
-        ]
-    test = held.agg(*aggs).select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(family).alias("_family"),
-                        F.lit(cand).alias("_candidate"),
-                        f1_from_counts(
-                            F.col(f"{family}_{cand}_tp"), F.col(f"{family}_{cand}_fp"), F.col(f"{family}_{cand}_fn")
-                        ).alias("test_f1"),
-                    )
-                    for family, cand, t in RULE_GRID
-                ]
-            )
-        )
+    test = _rule_f1(_candidate_predictions(held), ["family", "candidate"]).select(
+        F.col("family").alias("_family"), F.col("candidate").alias("_candidate"), F.col("f1").alias("test_f1")
     )
     joined = best.join(
         F.broadcast(test), (best["family"] == test["_family"]) & (best["candidate"] == test["_candidate"])
