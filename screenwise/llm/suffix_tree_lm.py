@@ -39,7 +39,7 @@ END = 10  # a line feed, which no word holds
 PIECE = 1024
 
 # Words this frequent are looked up where the texts are; the rest meet their counts in a join.
-FREQUENT_WORDS = 1 << 18
+FREQUENT_WORDS = 1 << 17
 
 
 def word_list(text: str | None) -> list[bytes]:
@@ -150,7 +150,7 @@ def fit(texts: DataFrame, text: str = "text") -> SuffixTree:
     The tree is bounded by LEAST_SHARE, whatever the size of the corpus.
     """
     runs = stored(texts.select(F.col(text).alias("text")).mapInPandas(_count_runs, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n")), "byte-runs")
-    kept = _retained(runs).toPandas()
+    kept = _retained(runs).toArrow().to_pandas()
     counts: dict[bytes, np.ndarray] = {b"": np.zeros(256)}
     for (depth, context), rows in kept.groupby(["depth", "context"]):
         counts[int(context).to_bytes(int(depth), "big")] = np.bincount(rows.byte, rows.n, 256)
@@ -200,10 +200,11 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     ends = known.count()
     sums = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     train_tokens, distinct = (sums.n or 0) + ends, sums.v + (ends > 0)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
-    lookup = spark.sparkContext.broadcast({bytes(r.word): r.n for r in frequent})
+    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    frequent = dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist()))
+    lookup = spark.sparkContext.broadcast(frequent)
     last = ends / max(train_tokens, 1)
-    drawn = sum(r.n for r in frequent if r.n > 1)
+    drawn = sum(n for n in frequent.values() if n > 1)
     spelling = 1 - drawn / (sums.n + 1) if drawn else 1.0
     schema = "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_frequent bigint, known double, score double, rare array<binary>"
 
