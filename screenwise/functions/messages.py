@@ -49,15 +49,21 @@ def _is_number(parsed: Column, text: Column) -> Column:
 
     A number parses as a float and its text starts with a digit or sign; the
     non-finite literals come back from the text parse quoted, while the strings
-    "NaN" or "Infinity" come back bare, so those are told apart too.
+    "NaN" or "Infinity" come back bare, so those are told apart too. Of a repeated
+    field the float parse keeps the last number and the text parse the last value,
+    so a number followed by a different quoted one shows as a difference.
     """
-    return parsed.isNotNull() & (text.rlike("^-?[0-9]") | text.startswith('"'))
+    same = F.abs(text.cast("float") - parsed) <= F.abs(parsed) * 1e-5
+    return parsed.isNotNull() & ((text.rlike("^-?[0-9]") & (same | (F.abs(parsed) == float("inf")))) | text.startswith('"'))
 
 
 def decode_struct(text: Column, fields: Sequence[str] = INDICATORS) -> tuple[Column, Column]:
     """Typed and text parses of a JSON payload, as two struct columns."""
     typed = F.from_json(text, float_schema(fields))
-    raw = F.from_json(text, text_schema(fields), {"columnNameOfCorruptRecord": _CORRUPT})
+    raw = F.from_json(text, text_schema(fields), {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"})
+    # Read as the content of a list, text behind the object breaks it or adds elements.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StructType([])), {"allowSingleQuotes": "false"})
+    raw = F.when(F.size(listed) == 1, raw)
     return typed, raw
 
 

@@ -11,8 +11,7 @@ rank is computed without a window over a whole class (which would put every row
 of a class in one task): rows are bucketed by the top bits of the hash, bucket
 sizes are counted (a small table of classes x buckets), running bucket offsets
 are joined back, and rows are numbered within their bucket only. Buckets are
-uniform in size because the hash is, so the sort is spread over many tasks;
-their number follows the input's estimated size.
+uniform in size because the hash is, so the sort is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -23,15 +22,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bucket bits are chosen from the optimizer's size estimate of the input, aiming
-# at this many bytes per bucket, within [MIN_BUCKET_BITS, MAX_BUCKET_BITS].
-BYTES_PER_BUCKET = 8 << 20
-MIN_BUCKET_BITS = 6
-MAX_BUCKET_BITS = 22
-DEFAULT_BUCKET_BITS = None
-
-# Stratifying by more classes than this is refused; it also bounds broadcast sizes.
-MAX_CLASSES = 100_000
+# Rows are ranked in this many ranges of their hash: 2 ** DEFAULT_BUCKET_BITS a class.
+DEFAULT_BUCKET_BITS = 12
 
 _DEC = "decimal(38,0)"
 
@@ -49,28 +41,13 @@ def seeded_hash(seed: int, key_cols: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(int(seed)).cast("bigint"), *[F.col(c) for c in key_cols])
 
 
-def auto_bucket_bits(df: DataFrame) -> int:
-    """Bucket bits for ranking ``df``: enough buckets that each holds about
-    :data:`BYTES_PER_BUCKET`, from the optimizer's size estimate (no job runs).
-
-    The assignment of rows does not depend on the bucket count; only how the
-    ranking work is divided does.
-    """
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 16
-    buckets = max(1, size // BYTES_PER_BUCKET)
-    return max(MIN_BUCKET_BITS, min(MAX_BUCKET_BITS, buckets.bit_length()))
-
-
 def seeded_positions(
     df: DataFrame,
     label: str,
     key_cols: Sequence[str],
     seed: int,
     weight: str | None = None,
-    bits: int | None = DEFAULT_BUCKET_BITS,
+    bits: int = DEFAULT_BUCKET_BITS,
 ) -> tuple[DataFrame, DataFrame]:
     """Running position of every row within its class, in seeded hash order.
 
@@ -80,8 +57,6 @@ def seeded_positions(
     Rows with equal keys are adjacent; their order among themselves is arbitrary,
     which cannot matter because they are identical in the key.
     """
-    if bits is None:
-        bits = auto_bucket_bits(df)
     if not 1 <= bits <= 30:
         raise ValueError("bucket bits must be between 1 and 30")
     w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
@@ -130,8 +105,7 @@ def class_quotas(totals: DataFrame, label: str, fraction: float | str | Fraction
         .withColumn("_order", F.row_number().over(by_remainder))
         .withColumn(
             "_keep",
-            F.when(F.col("_classes") > MAX_CLASSES, F.raise_error(F.lit(f"more than {MAX_CLASSES} classes to stratify")))
-            .when(
+            F.when(
                 F.col("_nc") < 2,
                 F.raise_error(F.concat(F.lit("class "), F.col(label).cast("string"), F.lit(" has a single row"))),
             )
@@ -148,8 +122,7 @@ def class_quotas(totals: DataFrame, label: str, fraction: float | str | Fraction
 
 def _with_quota(rows: DataFrame, totals: DataFrame, label: str, fraction) -> DataFrame:
     quotas = class_quotas(totals, label, fraction).select(label, "_keep")
-    # Quotas have one row per class and classes are capped, so the broadcast is bounded.
-    return rows.join(F.broadcast(quotas), label)
+    return rows.join(quotas, label)
 
 
 def stratified_split(
@@ -161,7 +134,7 @@ def stratified_split(
     kept: str = "offline",
     held: str = "online",
     side_col: str = "side",
-    bits: int | None = DEFAULT_BUCKET_BITS,
+    bits: int = DEFAULT_BUCKET_BITS,
 ) -> DataFrame:
     """Add ``side_col``: ``kept`` for the quota of each class, ``held`` for the rest.
 
@@ -183,7 +156,7 @@ def stratified_folds(
     k: int = 2,
     seed: int = 0,
     fold_col: str = "fold",
-    bits: int | None = DEFAULT_BUCKET_BITS,
+    bits: int = DEFAULT_BUCKET_BITS,
 ) -> DataFrame:
     """Add ``fold_col`` in 0..k-1: the r-th row of a class in seeded order goes to
     fold (r - 1) mod k, so fold sizes per class differ by at most one, larger first."""
@@ -197,14 +170,14 @@ def stratified_folds(
         .alias("_ok"),
     )
     return (
-        rows.join(F.broadcast(checked), label)
+        rows.join(checked, label)
         .withColumn(fold_col, ((F.col("_end") - 1) % k).cast("int") + F.col("_ok"))
         .drop("_end", "_w", "_ok")
     )
 
 
 def stratified_sample(
-    df: DataFrame, label: str, key_cols: Sequence[str], per_class: int, seed: int = 0, bits: int | None = DEFAULT_BUCKET_BITS
+    df: DataFrame, label: str, key_cols: Sequence[str], per_class: int, seed: int = 0, bits: int = DEFAULT_BUCKET_BITS
 ) -> DataFrame:
     """Exactly ``min(per_class, class size)`` rows of every class, chosen by seed and key."""
     rows, _ = seeded_positions(df, label, key_cols, seed, bits=bits)
@@ -216,7 +189,7 @@ def split_with_copies(
     label: str,
     fraction: float | str = 0.2,
     seed: int = 0,
-    bits: int | None = DEFAULT_BUCKET_BITS,
+    bits: int = DEFAULT_BUCKET_BITS,
 ) -> DataFrame:
     """Stratified split of a table whose rows may repeat exactly.
 
@@ -246,20 +219,15 @@ def expand_copies(df: DataFrame, count_col: str, index_col: str | None = None) -
     """Repeat each row ``count_col`` times, dropping the count.
 
     With ``index_col``, each copy gets its number 1..count there, so the copies
-    become distinguishable rows. Rows with many copies are cut into chunks that
-    are spread over tasks before they are expanded, so one very frequent row
-    never lands in a single task.
+    become distinguishable rows. Rows are cut into chunks of copies that are dealt out
+    before they are expanded, so one very frequent row never lands in a single task.
     """
     n = F.col(count_col)
-    small = df.where((n > 0) & (n <= EXPAND_CHUNK)).withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"), n)))
-    big = df.where(n > EXPAND_CHUNK).withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / EXPAND_CHUNK).cast("bigint")))
-    )
-    spread = big.repartition("_chunk", *df.columns)
+    chunks = F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / EXPAND_CHUNK).cast("bigint"))
+    dealt = df.where(n > 0).withColumn("_chunk", F.explode(chunks)).repartition("_chunk", *df.columns)
     first = F.col("_chunk") * EXPAND_CHUNK + 1
     last = F.least(n, F.col("_chunk") * EXPAND_CHUNK + EXPAND_CHUNK)
-    big_rows = spread.withColumn("_i", F.explode(F.sequence(first, last))).drop("_chunk")
-    out = small.unionByName(big_rows).drop(count_col)
+    out = dealt.withColumn("_i", F.explode(F.sequence(first, last))).drop("_chunk", count_col)
     return out.withColumnRenamed("_i", index_col) if index_col else out.drop("_i")
 
 

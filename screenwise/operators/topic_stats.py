@@ -72,14 +72,18 @@ def late_records(records: DataFrame) -> DataFrame:
         .select(
             *POSITION,
             "msg_ts",
-            (F.unix_micros(F.col("_prior").cast("timestamp")) - F.unix_micros(F.col("msg_ts").cast("timestamp")))
-            .cast("double")
-            .__truediv__(1_000_000.0)
+            _seconds(F.col("_prior") - F.col("msg_ts"))
             .alias("lag_seconds"),
         )
     )
 
 
+def _seconds(interval: Column) -> Column:
+    """Length of a day-time interval, whatever the session's time zone."""
+    days, hours, minutes, seconds = (F.extract(F.lit(part), interval) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return ((days * 24 + hours) * 3600 + minutes * 60).cast("double") + seconds.cast("double")
+
+
 def dedupe_with_resends(records: DataFrame) -> DataFrame:
     """One row per record position with its number of copies, and ``resend``:
     an earlier offset of the same partition carries an equal non-null payload

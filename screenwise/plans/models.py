@@ -51,13 +51,12 @@ DEFAULT_SEED = 7
 # iteration or tree level, so small inputs are packed into few partitions and
 # large ones are spread at this size.
 ROWS_PER_PARTITION = 25_000
-MAX_FIT_PARTITIONS = 65_536
 
 
 def fit_partitions(n_rows: int) -> int:
     """Partitions for fitting ``n_rows``: a function of the row count only, so a
     seeded learner sees the same partitioning whatever the input layout."""
-    return max(1, min(MAX_FIT_PARTITIONS, -(-n_rows // ROWS_PER_PARTITION)))
+    return max(1, -(-n_rows // ROWS_PER_PARTITION))
 
 
 def grid_candidates(family: str) -> list[dict[str, Any]]:
@@ -127,10 +126,6 @@ def estimator(family: str, params: Mapping[str, Any], n_rows: int, features: Seq
     raise ValueError(f"unknown model family {family!r}")
 
 
-# Fitting more classes than this is refused (binary labels are the norm).
-MAX_FIT_CLASSES = 1000
-
-
 def class_weight_column(counts: Mapping[float, int], family: str) -> tuple[Any, int]:
     """The weight column for a fit and the number of rows, from class counts.
 
@@ -167,13 +162,15 @@ def fit(
     """
     extra = [k for k in (key_cols or []) if k not in features and k not in (label, "label")]
     data = rows.select(*features, F.col(label).cast("double").alias("label"), *extra)
-    counts = {r["label"]: int(r["count"]) for r in data.groupBy("label").count().limit(MAX_FIT_CLASSES + 1).collect()}
-    if len(counts) > MAX_FIT_CLASSES:
-        raise ValueError("too many classes to fit")
+    is_class = [F.count_if(F.col("label") == c).alias(f"n{c}") for c in (0, 1)]
+    found = data.agg(*is_class, F.count(F.lit(1)).alias("n")).first()
+    if found.n != found.n0 + found.n1:
+        raise ValueError("labels must be 0 or 1")
+    counts = {c: n for c, n in ((0.0, found.n0), (1.0, found.n1)) if n}
     weight, n_rows = class_weight_column(counts, family)
     stage = assembler(features)
     prepared = stage.transform(data.withColumn("weight", weight))
-    ordered = _stable_order(prepared, extra or None, fit_partitions(n_rows))
+    ordered = _stable_order(prepared, key_cols, fit_partitions(n_rows))
     stored = ordered.select("features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = estimator(family, params, n_rows, features, seed).fit(stored)

@@ -18,8 +18,9 @@ from screenwise.indicators import INDICATORS, LABEL, RAW_LABEL
 LABEL_NAMES = (RAW_LABEL, LABEL)
 EXPECTED = (RAW_LABEL, *INDICATORS)
 
-# A comma that is followed by an even number of double quotes is outside quotes.
-_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma inside quotes while a line is split; no text line holds it.
+_QUOTED_COMMA = "\x00"
+_BLANK = r"^\s+|\s+$"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -28,15 +29,28 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
 
 
+def trim(text: Column) -> Column:
+    """Without white space of any kind at either end."""
+    return F.regexp_replace(text, _BLANK, "")
+
+
 def cells(line: Column) -> Column:
     """Cells of a cleaned line: split outside quotes, trimmed, one pair of
     surrounding quotes removed (and the inside trimmed)."""
-    raw = F.split(line, _SPLIT)
-    return F.transform(raw, lambda c: F.trim(F.regexp_replace(F.trim(c), '^"(.*)"$', "$1")))
+    quoted = F.transform(
+        F.split(line, '"'), lambda part, i: F.when(i % 2 == 1, F.translate(part, ",", _QUOTED_COMMA)).otherwise(part)
+    )
+
+    def clean(cell: Column) -> Column:
+        cell = trim(F.translate(cell, _QUOTED_COMMA, ","))
+        pair = (F.length(cell) > 1) & cell.startswith('"') & cell.endswith('"')
+        return F.when(pair, trim(F.substring(cell, F.lit(2), F.length(cell) - 2))).otherwise(cell)
+
+    return F.transform(F.split(F.array_join(quoted, '"'), ","), clean)
 
 
 def header_names(line: Column) -> Column:
-    return F.transform(F.split(line, ","), lambda c: F.trim(c))
+    return F.transform(F.split(line, ","), trim)
 
 
 def with_lines_cleaned(lines: DataFrame) -> DataFrame:
@@ -58,7 +72,7 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     joined = cleaned.join(headers(lines), "file_name", "left")
     skip = (
         (F.col("line_no") == 1)
-        | (F.trim(F.col("_line")) == "")
+        | (trim(F.col("_line")) == "")
         | F.col("_line").startswith("#")
         | (F.col("_line") == F.col("_header"))
     )
@@ -79,7 +93,7 @@ def with_line_verdict(classified: DataFrame) -> DataFrame:
     first_bad = F.array_position(bad_flags, True)
     return classified.withColumn(
         "reason",
-        F.when(n_cells != n_names, F.lit("cells")).when(first_bad > 0, F.lit("token")),
+        F.when((n_cells != n_names) | (n_cells != len(EXPECTED)), F.lit("cells")).when(first_bad > 0, F.lit("token")),
     ).withColumn("cell", F.when(F.col("reason") == "token", first_bad.cast("int")))
 
 
@@ -97,7 +111,7 @@ def parse_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(rows, rejects)``: typed survey rows of good data lines, and bad lines
     with the first reason (``cells`` or ``token``) and the bad cell."""
     verdict = with_line_verdict(classified_lines(lines).where(F.col("_status") == "data"))
-    good = verdict.where(F.col("reason").isNull() & (F.size("_cells") == len(EXPECTED)))
+    good = verdict.where(F.col("reason").isNull())
     rows = good.select(
         "file_name",
         "line_no",
@@ -121,7 +135,7 @@ def header_audit(lines: DataFrame) -> DataFrame:
     in_order = label.isNotNull() & (names == F.concat(F.array(label), F.array(*[F.lit(n) for n in INDICATORS])))
     counted = (
         with_lines_cleaned(lines.where(F.col("line_no") > 1))
-        .where((F.trim(F.col("_line")) != "") & ~F.col("_line").startswith("#"))
+        .where((trim(F.col("_line")) != "") & ~F.col("_line").startswith("#"))
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("data_lines"))
     )

@@ -9,6 +9,7 @@ shared filesystem every executor can reach.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -46,10 +47,6 @@ FEATURE_SPEC_SCHEMA = T.StructType(
     ]
 )
 
-# A feature spec larger than this is not a spec; refuse to pull it to the driver.
-MAX_SPEC_ROWS = 10_000
-
-
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
@@ -62,27 +59,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
     return df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the
-    cluster's parallelism) when it has fewer input splits than that.
-
-    Large inputs already have many splits and are left alone; a small input
-    whose per-row work is heavy (JSON decoding, text parsing) would otherwise
-    run in a handful of tasks. The split count is known at planning time.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "health_survey", SURVEY_SCHEMA)
 
 
 def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored topic records, spread over the cluster for decoding."""
-    return spread(read_table(spark, tables_dir, "health_messages", RECORD_SCHEMA))
+    """Stored topic records."""
+    return read_table(spark, tables_dir, "health_messages", RECORD_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -97,13 +80,13 @@ class FeatureSpec:
 def load_feature_spec(spark: SparkSession, tables_dir: str) -> list[FeatureSpec]:
     """The feature spec in position order.
 
-    The spec is configuration of fixed size (one row per indicator), so it is
-    brought to the driver to generate column expressions; data never is.
+    Only the rows of the known indicators are read, and each must be there once:
+    they are brought to the driver to generate column expressions; data never is.
     """
     df = read_table(spark, tables_dir, "feature_spec", FEATURE_SPEC_SCHEMA)
-    rows = df.orderBy("position").limit(MAX_SPEC_ROWS + 1).collect()
-    if len(rows) > MAX_SPEC_ROWS:
-        raise ValueError("feature_spec is too large to be a feature specification")
+    rows = df.where(df.feature.isin(*INDICATORS)).dropDuplicates(["feature"]).orderBy("position").collect()
+    if len(rows) != len(INDICATORS):
+        raise ValueError("feature_spec does not describe every indicator")
     return [FeatureSpec(r.feature, int(r.position), r.kind, float(r.min_value), float(r.max_value)) for r in rows]
 
 
@@ -129,6 +112,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="screenwise-")  # one machine: driver and tasks share it
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     if spark.sparkContext.getCheckpointDir() is None:

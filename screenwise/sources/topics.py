@@ -154,9 +154,8 @@ def read_topic_stream(
 
     ``earliest`` applies to a query's first start only; a restarted query
     resumes from its checkpoint. ``max_per_trigger`` caps offsets (Kafka) or
-    files (directory) per micro-batch. ``min_partitions`` splits each
-    micro-batch over at least that many tasks (Kafka's ``minPartitions``; for a
-    folder, a round-robin spread, useful when it holds few large files).
+    files (directory) per micro-batch. ``min_partitions`` is Kafka's option of
+    that name; a folder's files are split as in any scan.
     """
     if store.kind == "kafka":
         if not topics:
@@ -179,8 +178,6 @@ def read_topic_stream(
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     df = _with_headers(reader.parquet(path))
-    if min_partitions:
-        df = df.repartition(min_partitions)
     return df.where(F.col("topic").isin(*topics)) if (topics and store.table is not None) else df
 
 

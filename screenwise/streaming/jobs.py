@@ -57,7 +57,6 @@ def score_topics(
         topics=topics,
         on_invalid=on_invalid,
         quarantine_topic=QUARANTINE_TOPIC,
-        min_partitions=spark.sparkContext.defaultParallelism,
     )
     await_all(queries)
     return sink
@@ -207,28 +206,25 @@ def _encode():
 
 
 def hourly_site_volume(
-    spark: SparkSession, source: TopicStore, run_dir: str, topics: Sequence[str] | None = None, lateness: str = "7 days"
+    spark: SparkSession, source: TopicStore, run_dir: str, topics: Sequence[str] | None = None
 ) -> DataFrame:
     """Records and valid records per (hour, site), updated as late records arrive.
 
-    Copies of a record are dropped with state bounded by the watermark; counts
+    Copies of a record are dropped by position, however late they come; counts
     are kept in checkpointed aggregation state and each micro-batch appends its
     updated groups to a table; the latest update of each group is the answer.
     """
     records = read_topic_stream(spark, source, topics)
     decoded = with_decoded(records, "msg_value")
-    timed = decoded.withColumn("_event_ts", F.col("msg_ts").cast("timestamp"))
-    once = timed.withWatermark("_event_ts", lateness).dropDuplicates(
-        ["topic", "kafka_partition", "kafka_offset", "_event_ts"]
-    )
+    once = decoded.dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
     counts = once.groupBy(
-        F.window("_event_ts", "1 hour").alias("w"), ts.site(F.col("msg_key")).alias("site")
+        F.window("msg_ts", "1 hour").alias("w"), ts.site(F.col("msg_key")).alias("site")
     ).agg(F.count(F.lit(1)).alias("records"), F.count_if("valid").cast("bigint").alias("valid"))
     updates = os.path.join(run_dir, "hourly_updates")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.select(
-            F.col("w.start").cast("timestamp_ntz").alias("hour"), "site", "records", "valid", F.lit(batch_id).alias("batch_id")
+            F.col("w.start").alias("hour"), "site", "records", "valid", F.lit(batch_id).alias("batch_id")
         ).write.mode("append").parquet(updates)
 
     q = (
