@@ -4,10 +4,12 @@ A text is the sequence of its lower-cased (A-Z) words with a space between them
 end mark. The tree keeps a context of up to five bytes when it is frequent enough and
 its next-byte distribution diverges from that of the context without its oldest byte.
 Distributions are smoothed with the one below, down to single bytes, so that every text
-has a probability. A text is scored from the state of the longest kept context at each byte.
-A frequent word may also be drawn whole, with its share of all words. Each word's
-probability blends the two; spelling has the weight of the words seen once or too rarely
-to be drawn.
+has a probability. A text is scored from the longest kept context at each byte.
+A repeated word may also be drawn whole, with its share of all words. Each word's
+probability blends the two; spelling has the weight of the words seen once.
+
+Tree and words grow with the texts and stay in tables. Texts are dealt into chunks, and each
+chunk is scored with the entries for the byte runs and words it holds, which it gets by a join.
 
 Counts of bytes and of words cover all training texts. Null texts count as empty: they
 consist of the end mark.
@@ -15,12 +17,12 @@ consist of the end mark.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,18 +30,18 @@ from screenwise.llm.text import stored, utf8
 from screenwise.sources.tables import read_table
 
 DEPTH = 5
-# A context must make up this share of all training bytes, which bounds the tree.
-LEAST_SHARE = 1e-5
+# A context must occur this often.
+LEAST_COUNT = 16
 # Nats by which the text gets shorter, over all its occurrences, if a context is kept.
 LEAST_GAIN = 20.0
 # Weight of the shorter context's distribution, in occurrences.
 SMOOTHING = 4.0
 
 END = 10  # a line feed, which no word holds
-PIECE = 1024
-
-# Words this frequent are looked up where the texts are; the rest meet their counts in a join.
-FREQUENT_WORDS = 1 << 17
+# Texts that are scored together; larger chunks repeat fewer runs and words.
+CHUNK_BYTES = 32 << 20
+# The part of the tree that is built at once: contexts of up to two bytes, at most 256 ** 3 numbers.
+TOP = 2
 
 
 def word_list(text: str | None) -> list[bytes]:
@@ -54,6 +56,25 @@ def _joined(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0] + [len(p) for p in parts])
 
 
+def _lead(starts: np.ndarray) -> np.ndarray:
+    """Where the end marks before the texts are."""
+    return (starts[:-1, None] + np.arange(DEPTH)).ravel()
+
+
+def _run_keys(raw: np.ndarray) -> np.ndarray:
+    """Each byte from the one at DEPTH on, with the DEPTH bytes before it, as a number."""
+    run = np.zeros(len(raw) - DEPTH, np.int64)
+    for i in range(DEPTH + 1):
+        run = (run << 8) | raw[i : i + len(run)]
+    return run
+
+
+def _word_keys(texts: list[list[bytes]]) -> np.ndarray:
+    """A hash of each word, below zero, where no run is."""
+    words = np.array([w for words in texts for w in words], object)
+    return pd.util.hash_array(words).view(np.int64) | np.int64(-(2**63))
+
+
 def _merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     key = np.concatenate(keys)
     order = np.argsort(key, kind="stable")
@@ -62,127 +83,107 @@ def _merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     return key[first], np.add.reduceat(np.concatenate(counts)[order], first)
 
 
-def _count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every run of DEPTH + 1 bytes, as a number, with its count."""
-    keys, counts = [], []
+CHUNKS = "chunk bigint, doc_id bigint, held_out boolean, text string, key bigint, n bigint"
+
+
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts with their chunk, and a row for each run and word of a chunk with its count in training texts."""
+    chunk, size, keys, counts = TaskContext.get().partitionId() << 32, 0, [], []
+
+    def rows(length: int, **columns: pa.Array) -> pa.RecordBatch:
+        kinds = {"doc_id": pa.int64(), "held_out": pa.bool_(), "text": pa.string(), "key": pa.int64(), "n": pa.int64()}
+        columns = {name: columns[name].cast(kind) if name in columns else pa.nulls(length, kind) for name, kind in kinds.items()}
+        return pa.RecordBatch.from_pydict({"chunk": pa.array(np.full(length, chunk))} | columns)
+
+    def gathered() -> Iterator[pa.RecordBatch]:
+        key, n = _merge(keys, counts)
+        for at in range(0, len(key), 100_000):
+            part = key[at : at + 100_000]
+            yield rows(len(part), key=pa.array(part), n=pa.array(n[at : at + 100_000]))
+
     for batch in batches:
-        for at in range(0, len(batch), 500):
-            raw, starts = _joined([word_list(t) for t in batch.text[at : at + 500]])
-            run = np.zeros(len(raw) - DEPTH, np.int64)
-            for i in range(DEPTH + 1):
-                run = (run << 8) | raw[i : i + len(run)]
-            inside = np.ones(len(run), bool)
-            for i in range(DEPTH):  # runs that reach into the next text
-                inside[starts[1:-1] - 1 - i] = False
-            key, n = np.unique(run[inside], return_counts=True)
-            keys.append(key)
-            counts.append(n)
-            if len(keys) > 8:
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            yield rows(part.num_rows, **{name: part.column(name) for name in ("doc_id", "held_out", "text")})
+            split = [[], []]
+            for text, held_out in zip(part.column("text").to_pylist(), part.column("held_out").to_pylist()):
+                split[held_out].append(word_list(text))
+            for training, texts in zip((1, 0), split):
+                if texts:
+                    raw, starts = _joined(texts)
+                    inside = np.ones(len(raw), bool)
+                    inside[_lead(starts)] = False
+                    key, n = np.unique(np.concatenate((_run_keys(raw)[inside[DEPTH:]], _word_keys(texts))), return_counts=True)
+                    keys.append(key)
+                    counts.append(n * training)
+                    size += len(raw)
+            if len(keys) > 16:
                 merged = _merge(keys, counts)
                 keys, counts = [merged[0]], [merged[1]]
+            if size >= CHUNK_BYTES:
+                yield from gathered()
+                chunk, size, keys, counts = chunk + 1, 0, [], []
     if keys:
-        key, n = _merge(keys, counts)
-        for at in range(0, len(key), 100_000):
-            yield pd.DataFrame({"run": key[at : at + 100_000], "n": n[at : at + 100_000]})
-
-
-@dataclass
-class SuffixTree:
-    """``following[s, b]`` and ``log10p[s, b]``: next state and log10 probability of byte b in state s."""
-
-    following: np.ndarray
-    log10p: np.ndarray
-
-    def score(self, texts: list[list[bytes]], whole: np.ndarray, spelling: float) -> np.ndarray:
-        """log10 probability of each text, given as words.
-
-        ``whole`` has, for all words in order, the probability of drawing the word and the
-        mark behind it at once; ``spelling`` is that of spelling a word instead. Texts are cut into pieces that advance side by side.
-        """
-        raw, starts = _joined(texts)
-        first = starts[:-1] + DEPTH
-        pieces = -(-(starts[1:] - first) // PIECE)
-        text = np.repeat(np.arange(len(texts)), pieces)
-        begin = first[text] + PIECE * (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-        length = np.minimum(starts[text + 1] - begin, PIECE)
-        order = np.argsort(-length, kind="stable")
-        begin, length = begin[order], length[order]
-        state, found = np.zeros(len(order), np.int32), np.zeros(len(raw))
-        for i in range(-DEPTH, 0):  # the bytes before a piece set its state
-            state = self.following[state, raw[begin + i]]
-        for i, n in enumerate(np.searchsorted(-length, -np.arange(length[0]), "left")):
-            byte = raw[begin[:n] + i]
-            found[begin[:n] + i] = self.log10p[state[:n], byte]
-            state[:n] = self.following[state[:n], byte]
-        found = np.concatenate(([0.0], np.cumsum(found)))
-        marks = (raw == END) | (raw == 32)
-        marks[(starts[:-1, None] + np.arange(DEPTH)).ravel()] = False
-        end = np.flatnonzero(marks) + 1  # of each word with the mark behind it; an empty text is one mark
-        words = np.array([max(len(t), 1) for t in texts])
-        start = np.concatenate(([0], end[:-1]))
-        spelt = 10.0 ** (found[end] - found[start])
-        drawn = np.zeros(len(end))
-        drawn[np.repeat([bool(t) for t in texts], words)] = whole
-        score = found[end] - found[start] + np.log10(spelling)
-        score = np.where(drawn > 0, np.log10(np.maximum(drawn + spelling * spelt, 1e-300)), score)
-        return np.add.reduceat(score, np.cumsum(words) - words)
-
-
-def _retained(runs: DataFrame) -> DataFrame:
-    """(depth, context, byte, n) of the contexts to keep; depth 0 is the empty one."""
-    depths = F.array(*[F.struct(F.lit(d).alias("depth"), F.col("run").bitwiseAND((1 << 8 * (d + 1)) - 1).alias("run")) for d in range(DEPTH + 1)])
-    level = runs.select("n", F.explode(depths).alias("d")).groupBy("d.depth", "d.run").agg(F.sum("n").alias("n"))
-    level = level.select("depth", F.shiftright("run", 8).alias("context"), F.col("run").bitwiseAND(255).alias("byte"), "n")
-    total = runs.agg(F.sum("n")).first()[0] or 0
-    sums = level.groupBy("depth", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= LEAST_SHARE * total)
-    level = stored(level.join(sums, ["depth", "context"]), "contexts")
-    below = level.select((F.col("depth") + 1).alias("depth"), F.col("context").alias("shorter"), "byte", (F.col("n") / F.col("all")).alias("q"))
-    shorter = F.expr("context & (shiftleft(1L, 8 * (depth - 1)) - 1)")
-    gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("all") / F.col("q")))
-    deeper = level.where("depth > 0").withColumn("shorter", shorter).join(below, ["depth", "shorter", "byte"])
-    kept = deeper.groupBy("depth", "context").agg(gain.alias("gain")).where(F.col("gain") >= LEAST_GAIN).select("depth", "context")
-    return level.where("depth = 0").unionByName(level.join(kept, ["depth", "context"])).select("depth", "context", "byte", "n")
-
-
-def fit(texts: DataFrame, text: str = "text") -> SuffixTree:
-    """Count all texts, keep the contexts that matter and build the scoring states.
-
-    The tree is bounded by LEAST_SHARE, whatever the size of the corpus.
+        yield from gathered()
+
+
+def _deepen(run: np.ndarray, n: np.ndarray, depths: range, p: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability and plain share of each run's last byte behind contexts of the last of the depths.
+
+    ``p`` and ``share`` are those of the depth before. All runs with the same context of the first depth must be there.
     """
-    runs = stored(texts.select(F.col(text).alias("text")).mapInPandas(_count_runs, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n")), "byte-runs")
-    kept = _retained(runs).toArrow().to_pandas()
-    counts: dict[bytes, np.ndarray] = {b"": np.zeros(256)}
-    for (depth, context), rows in kept.groupby(["depth", "context"]):
-        counts[int(context).to_bytes(int(depth), "big")] = np.bincount(rows.byte, rows.n, 256)
-    # Every suffix and every prefix of a context is a state too.
-    names = {c[i:j] for c in counts for i in range(len(c) + 1) for j in range(i, len(c) + 1)}
-    states = {c: i for i, c in enumerate(sorted(names, key=lambda c: (len(c), c)))}
-    p = np.empty((len(states), 256))
-    following = np.zeros((len(states), 256), np.int32)
-    for context, i in states.items():
-        n = counts.get(context)
-        if not context:
-            p[i] = (n + 0.5) / (n.sum() + 128)
-            continue
-        shorter = states[context[1:]]
-        p[i] = p[shorter] if n is None else (n + SMOOTHING * p[shorter]) / (n.sum() + SMOOTHING)
-    for context, i in states.items():
-        if context:
-            following[i] = following[states[context[1:]]] if len(context) > 1 else following[0]
-        for byte in range(256):
-            following[i, byte] = states.get(context + bytes([byte]), following[i, byte])
-    return SuffixTree(following, np.log10(p).astype(np.float32))
-
-
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    seen: Counter = Counter()
-    for batch in batches:
-        for text in batch.text:
-            seen.update(word_list(text))
-        if len(seen) > 400_000:
-            yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
-            seen = Counter()
-    yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
+    for depth in depths:
+        end, first, of = np.unique(run & ((1 << 8 * (depth + 1)) - 1), return_index=True, return_inverse=True)
+        seen = np.bincount(of, n, len(end))
+        context = np.unique(end >> 8, return_inverse=True)[1]
+        total = np.bincount(context, seen)
+        own = seen / np.maximum(total[context], 1)
+        gain = np.bincount(context, seen * np.log(np.where(seen > 0, own, 1) / np.where(seen > 0, share[first], 1)))
+        kept = (total >= LEAST_COUNT) & (gain >= LEAST_GAIN)
+        smoothed = (seen + SMOOTHING * p[first]) / (total[context] + SMOOTHING)
+        p, share = np.where(kept[context], smoothed, p[first])[of], own[of]
+    return p, share
+
+
+def run_scores(runs: DataFrame) -> DataFrame:
+    """(key, value): log10 probability of the last byte of each run, from (key, n) with the training count of each."""
+    top = (1 << 8 * (TOP + 1)) - 1
+    ends = runs.groupBy(F.col("key").bitwiseAND(top).alias("key")).agg(F.sum("n").alias("n")).toArrow().sort_by("key")
+    key, n = ends["key"].to_numpy(), ends["n"].to_numpy()
+    single = np.bincount(key & 255, n, 256)
+    p, share = (single + 0.5) / (single.sum() + 128), single / max(single.sum(), 1)
+    shared = runs.sparkSession.sparkContext.broadcast((key, *_deepen(key, n, range(1, TOP + 1), p[key & 255], share[key & 255])))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = list(batches)
+        if rows:
+            run, n = (np.concatenate([r[c].to_numpy() for r in rows]) for c in ("key", "n"))
+            ends, p, share = shared.value
+            at = np.searchsorted(ends, run & top)
+            p, _ = _deepen(run, n, range(TOP + 1, DEPTH + 1), p[at], share[at])
+            for i in range(0, len(run), 100_000):
+                yield pd.DataFrame({"key": run[i : i + 100_000], "value": np.log10(p[i : i + 100_000])})
+
+    # Runs that share the newest bytes of their contexts meet in one task, which then has all longer contexts too.
+    return runs.repartition(F.shiftright("key", 8).bitwiseAND(top)).mapInPandas(score, "key bigint, value double")
+
+
+def _blend(texts: list[list[bytes]], raw: np.ndarray, starts: np.ndarray, found: np.ndarray, whole: np.ndarray, spelling: float) -> np.ndarray:
+    """log10 probability of each text, given as words and joined, from that of each byte.
+
+    ``whole`` has, for all words in order, the probability of drawing the word and the
+    mark behind it at once; ``spelling`` is that of spelling a word instead.
+    """
+    marks = (raw == END) | (raw == 32)
+    marks[_lead(starts)] = False
+    end = np.flatnonzero(marks) + 1  # of each word with the mark behind it; an empty text is one mark
+    found = np.concatenate(([0.0], np.cumsum(found)))
+    spelt = found[end] - found[np.concatenate(([0], end[:-1]))]
+    words = np.array([max(len(t), 1) for t in texts])
+    drawn = np.zeros(len(end))
+    drawn[np.repeat([bool(t) for t in texts], words)] = whole
+    score = np.where(drawn > 0, np.log10(np.maximum(drawn + spelling * 10.0**spelt, 1e-300)), spelt + np.log10(spelling))
+    return np.add.reduceat(score, np.cumsum(words) - words)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,57 +193,51 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
-    known = docs.where("not held_out")
-    shared = spark.sparkContext.broadcast(fit(known))
-
-    counts = known.select("text").mapInPandas(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = stored(counts, "word-counts")
-    ends = known.count()
-    sums = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
-    train_tokens, distinct = (sums.n or 0) + ends, sums.v + (ends > 0)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-    frequent = dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist()))
-    lookup = spark.sparkContext.broadcast(frequent)
+    chunks = stored(docs.mapInArrow(_in_chunks, CHUNKS), "text-chunks")
+    texts = chunks.where("key is null").select("chunk", "doc_id", "held_out", "text")
+    keys = chunks.where("key is not null")
+
+    counts = stored(keys.groupBy("key").agg(F.sum("n").alias("n")), "run-and-word-counts")
+    words = counts.where("key < 0")
+    ends = texts.where("not held_out").count()
+    sums = words.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("v"), F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("drawn")).first()
+    train_tokens, distinct, drawn = (sums.n or 0) + ends, sums.v + (ends > 0), sums.drawn or 0
     last = ends / max(train_tokens, 1)
-    drawn = sum(n for n in frequent.values() if n > 1)
     spelling = 1 - drawn / (sums.n + 1) if drawn else 1.0
-    schema = "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_frequent bigint, known double, score double, rare array<binary>"
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = lookup.value
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at : at + 1000]
-                texts = [word_list(t) for t in part.text]
-                counts = np.array([table.get(w, 0) for words in texts for w in words], float)
-                size = np.array([len(words) for words in texts])
-                text, upto = np.repeat(np.arange(len(texts)), size), np.cumsum(size)
-                mark = np.full(len(counts), 1 - last)
-                mark[upto[size > 0] - 1] = last
-                yield pd.DataFrame(
-                    {
-                        "row": part.row.array,
-                        "doc_id": part.doc_id.array,
-                        "held_out": part.held_out.array,
-                        "n_tokens": size + 1,
-                        "n_frequent": np.bincount(text, counts > 0, len(texts)).astype(int),
-                        "known": np.bincount(text, np.where(counts > 0, np.log10(counts + 0.5), 0.0), len(texts)),
-                        "score": shared.value.score(texts, np.where(counts > 1, counts, 0) * (1 - spelling) / max(drawn, 1) * mark, spelling),
-                        "rare": [[w for w in words if w not in table] for words in texts],
-                    }
-                )
-
-    scored = docs.select(F.monotonically_increasing_id().alias("row"), "*").mapInPandas(score, schema)
-    scored = stored(scored.withColumn("rare", F.transform("rare", lambda w: F.xxhash64(w))), "scored-documents")
-    rare = scored.select("row", F.explode("rare").alias("h")).join(counts.select(F.xxhash64("word").alias("h"), "n"), "h", "left")
-    rare = rare.groupBy("row").agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rest"))
     per_token = float(np.log10(train_tokens + 0.5 * (distinct + 1)))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + int(ends > 0)).alias("n_known"),
-        F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("known") + F.coalesce("rest", F.lit(0.0)) + float(np.log10(ends + 0.5)) - F.col("n_tokens") * per_token).alias("base_score"),
-        "score",
-    )
+
+    def score(texts: pa.Table, entries: pa.Table) -> pa.Table:
+        entries = entries.sort_by("key")
+        key, value = entries["key"].to_numpy(), entries["value"].to_numpy()
+        parts = []
+        for at in range(0, texts.num_rows, 500):
+            part = texts.slice(at, 500)
+            split = [word_list(t) for t in part["text"].to_pylist()]
+            raw, starts = _joined(split)
+            found = np.zeros(len(raw))
+            inside = np.ones(len(raw), bool)
+            inside[_lead(starts)] = False
+            found[inside] = value[np.searchsorted(key, _run_keys(raw)[inside[DEPTH:]])]
+            seen = value[np.searchsorted(key, _word_keys(split))]
+            size = np.array([len(words) for words in split])
+            text = np.repeat(np.arange(len(split)), size)
+            mark = np.full(len(seen), 1 - last)
+            mark[np.cumsum(size)[size > 0] - 1] = last
+            whole = np.where(seen > 1, seen, 0) * (1 - spelling) / max(drawn, 1) * mark
+            base = np.bincount(text, np.log10(seen + 0.5), len(split)) + np.log10(ends + 0.5) - (size + 1) * per_token
+            columns = {
+                "doc_id": part["doc_id"],
+                "held_out": part["held_out"],
+                "n_tokens": size + 1,
+                "n_known": np.bincount(text, seen > 0, len(split)).astype(np.int64) + int(ends > 0),
+                "train_tokens": np.full(len(split), train_tokens),
+                "base_score": base,
+                "score": _blend(split, raw, starts, found, whole, spelling),
+            }
+            parts.append(pa.table(columns))
+        return pa.concat_tables(parts)
+
+    values = run_scores(counts.where("key >= 0")).unionByName(words.select("key", F.col("n").cast("double").alias("value")))
+    entries = keys.select(F.col("chunk").alias("of_chunk"), "key").join(values, "key").select("of_chunk", "key", "value")
+    schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    return texts.groupBy("chunk").cogroup(entries.groupBy("of_chunk")).applyInArrow(score, schema)

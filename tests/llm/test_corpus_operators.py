@@ -1,12 +1,16 @@
 """Each operator against plain Python or a round trip, on small rows made up for the tests."""
 
+import itertools
+import math
 import os
 import random
+import zlib
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from screenwise.llm import chat_format, decontamination, fingerprints, html_text, jaccard_join, language_id, license_scan, source_mixing, token_counts
+from screenwise.llm import chat_format, decontamination, fingerprints, html_text, jaccard_join, language_id, license_scan, source_mixing, suffix_tree_lm, token_counts
 from screenwise.llm.ordering import with_next
 from screenwise.llm.text import split_words, words
 
@@ -150,3 +154,49 @@ def test_main_text_of_unseen_layouts(spark):
         right += html_text.decode(nodes, trees.margin(html_text.features(nodes))) == "\n\n".join(main)
     assert right >= 90
     assert [r[0] for r in pages.select(html_text.main_text(trees, F.col("html"))).collect()][1:3] == ["", ""]
+
+def test_scores_use_every_frequent_context_and_repeated_word(spark, tmp_path):
+    """Against plain counting over words made up for the test, with more repeated words and rarer contexts than a fixed-size model holds."""
+    r = random.Random(6)
+    vocabulary = ["".join(p) for p in itertools.product("abcdefghijkl", "aeiou", "mnopqrst", "aeiou", "uvwxyz", "abcdefghijk")][:150_000]
+    deck = vocabulary * 2
+    r.shuffle(deck)
+    texts = [" ".join(deck[i : i + 1000]) for i in range(0, len(deck), 1000)] + ["Zq zq", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in suffix_tree_lm.document_scores(spark, str(tmp_path)).collect()}
+    assert len(found) == len(texts)
+
+    split = [(t or "").lower().split() for t in texts]
+    training = [words for i, words in enumerate(split) if zlib.crc32(str(i).encode()) % 5 != 1]
+    runs, words = Counter(), Counter(w for t in training for w in t)
+    for t in training:
+        line = "\n" * 5 + " ".join(t) + "\n"
+        runs.update(line[i - 5 : i + 1] for i in range(5, len(line)))
+    following = defaultdict(Counter)
+    for run, n in runs.items():
+        for depth in range(6):
+            following[run[5 - depth : 5]][run[5]] += n
+    total = {c: sum(f.values()) for c, f in following.items()}
+    gain = lambda c: sum(n * math.log(n / total[c] / (following[c[1:]][b] / total[c[1:]])) for b, n in following[c].items())
+    kept = {c for c in following if c and total[c] >= suffix_tree_lm.LEAST_COUNT and gain(c) >= suffix_tree_lm.LEAST_GAIN}
+
+    def spelt(context, byte):
+        p = (following[""][byte] + 0.5) / (total[""] + 128)
+        for c in (context[5 - d :] for d in range(1, 6)):
+            p = (following[c][byte] + suffix_tree_lm.SMOOTHING * p) / (total[c] + suffix_tree_lm.SMOOTHING) if c in kept else p
+        return p
+
+    tokens = sum(words.values()) + len(training)
+    drawn = sum(n for n in words.values() if n > 1)
+    spelling, last = 1 - drawn / (sum(words.values()) + 1), len(training) / tokens
+    for i in [0, 1, 2, 3, 4, 5, len(texts) - 3, len(texts) - 2, len(texts) - 1]:
+        line, at, score = "\n" * 5 + " ".join(split[i]) + "\n", 5, 0.0
+        for k, word in enumerate(split[i] or [""]):
+            p = math.prod(spelt(line[j - 5 : j], line[j]) for j in range(at, at + len(word) + 1)) * spelling
+            if words[word] > 1:
+                p += words[word] / drawn * (1 - spelling) * (last if k == len(split[i]) - 1 else 1 - last)
+            score, at = score + math.log10(p), at + len(word) + 1
+        base = sum(math.log10(words[w] + 0.5) for w in split[i]) + math.log10(len(training) + 0.5)
+        assert found[i].score == pytest.approx(score, rel=1e-6)
+        assert found[i].base_score == pytest.approx(base - (len(split[i]) + 1) * math.log10(tokens + 0.5 * (len(words) + 2)), rel=1e-6)
+        assert found[i].n_known == sum(words[w] > 0 for w in split[i]) + 1
