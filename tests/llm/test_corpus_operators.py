@@ -155,6 +155,13 @@ def test_main_text_of_unseen_layouts(spark):
     assert right >= 90
     assert [r[0] for r in pages.select(html_text.main_text(trees, F.col("html"))).collect()][1:3] == ["", ""]
 
+def test_a_head_without_end_tag_hides_nothing():
+    head = "<html><head><meta charset=utf-8><title>Name</title><script>'<p>code</p>'</script><style>p {}</style>"
+    for end in ("</head><body>", "<body>", ""):
+        nodes = html_text.parse(f"{head}{end}<article><p>First.</p><p>Second.</p></article>")
+        assert [t for n in nodes for _, t in n.blocks] == ["First.", "Second."]
+
+
 def test_scores_use_every_frequent_context_and_repeated_word(spark, tmp_path):
     """Against plain counting over words made up for the test, with more repeated words and rarer contexts than a fixed-size model holds."""
     r = random.Random(6)
