@@ -67,11 +67,12 @@ def score_message_stream(
 ) -> DataFrame:
     """Scored rows of the topic stream: position, indicators and prediction.
 
+    Every stored topic is read unless ``topics`` lists some.
     With ``on_invalid="fail"`` an invalid record stops the query with an error;
     with ``"quarantine"`` invalid records go to the quarantine topic instead.
     """
     run_dir = new_run_dir(spark, "score-stream")
-    sink = score_topics(spark, topic_table_store(tables_dir), run_dir, topics or list(TOPICS), on_invalid)
+    sink = score_topics(spark, topic_table_store(tables_dir), run_dir, topics, on_invalid)
     return read_scored(spark, sink, OUT_TOPIC)
 
 
@@ -82,14 +83,14 @@ def score_message_stream_quarantined(spark: SparkSession, tables_dir: str) -> Da
 def quarantine_invalid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid records set aside by the scoring stream, with payload text and reason."""
     run_dir = new_run_dir(spark, "quarantine")
-    sink = score_topics(spark, topic_table_store(tables_dir), run_dir, list(TOPICS), "quarantine")
+    sink = score_topics(spark, topic_table_store(tables_dir), run_dir, on_invalid="quarantine")
     return read_quarantine(spark, sink, QUARANTINE_TOPIC)
 
 
 def stream_score_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final totals per topic and outcome ('scored_1', 'scored_0' or the reason)."""
     run_dir = new_run_dir(spark, "score-quarantine")
-    sink = score_topics(spark, topic_table_store(tables_dir), run_dir, list(TOPICS), "quarantine")
+    sink = score_topics(spark, topic_table_store(tables_dir), run_dir, on_invalid="quarantine")
     scored = read_scored(spark, sink, OUT_TOPIC).select(
         "topic", F.concat(F.lit("scored_"), F.col("prediction").cast("int").cast("string")).alias("outcome")
     )
@@ -109,7 +110,7 @@ def score_stream_multiple_topics(
 def stream_equals_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream and batch predictions side by side per record position and copy."""
     run_dir = new_run_dir(spark, "stream-batch")
-    sink = score_topics(spark, topic_table_store(tables_dir), run_dir, list(TOPICS), "quarantine")
+    sink = score_topics(spark, topic_table_store(tables_dir), run_dir, on_invalid="quarantine")
     stream = read_scored(spark, sink, OUT_TOPIC).select(
         "topic", "kafka_partition", "kafka_offset", F.col("prediction").alias("stream_prediction")
     )
@@ -243,7 +244,7 @@ def hourly_site_volume(
 
 def hourly_site_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "hourly-sites")
-    return hourly_site_volume(spark, topic_table_store(tables_dir), run_dir, list(TOPICS))
+    return hourly_site_volume(spark, topic_table_store(tables_dir), run_dir)
 
 
 def dedupe_positions_stream(
@@ -273,7 +274,7 @@ def dedupe_positions_stream(
 
 def stream_dedupe_topic_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "dedupe-stream")
-    return dedupe_positions_stream(spark, topic_table_store(tables_dir), run_dir, list(TOPICS))
+    return dedupe_positions_stream(spark, topic_table_store(tables_dir), run_dir)
 
 
 # ---------------------------------------------------------------- delivery guarantees
@@ -297,7 +298,7 @@ def deduplicate_scored_output(spark: SparkSession, tables_dir: str) -> DataFrame
     """Score the stored topics, read the output topic back and remove duplicate
     scored messages (copies of a record at one position are scored each time)."""
     run_dir = new_run_dir(spark, "dedupe-scored")
-    sink = score_topics(spark, topic_table_store(tables_dir), run_dir, list(TOPICS), "quarantine")
+    sink = score_topics(spark, topic_table_store(tables_dir), run_dir, on_invalid="quarantine")
     return dedupe_scored(read_scored(spark, sink, OUT_TOPIC))
 
 
@@ -339,5 +340,5 @@ def exactly_once_scoring(
 
 def exactly_once_topic_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "exactly-once")
-    delivered = exactly_once_scoring(spark, topic_table_store(tables_dir), run_dir, list(TOPICS))
+    delivered = exactly_once_scoring(spark, topic_table_store(tables_dir), run_dir)
     return delivered.select("topic", "kafka_partition", "kafka_offset", *INDICATORS, "prediction")

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -134,3 +135,18 @@ def test_hourly_counts_and_dedupe_equal_batch_with_late_records(spark, scratch):
     got = {(r.hour, r.site): (r.records, r.valid) for r in hourly.collect()}
     assert got == want
     assert sorted(r.kafka_offset for r in dedup.collect()) == list(range(12))
+
+
+def test_streams_read_every_stored_topic(spark, scratch):
+    from screenwise.sources.tables import RECORD_SCHEMA
+    from screenwise.streaming import jobs
+
+    payload = indicator_rows(spark, 1)[1].first()["msg_value"]
+    names = [f.name for f in RECORD_SCHEMA.fields]
+    made_up = {"kafka_partition": 0, "kafka_offset": 0, "msg_ts": dt.datetime(2024, 1, 1), "msg_key": b"site-1", "msg_value": payload}
+    rows = [tuple((made_up | {"topic": t}).get(n) for n in names) for t in ("screening_intake", "screening_backfill", "a_new_topic")]
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(os.path.join(scratch, "health_messages.parquet"))
+    assert "a_new_topic" in {r.topic for r in jobs.score_message_stream(spark, scratch).collect()}
+    assert jobs.stream_dedupe_topic_positions(spark, scratch).count() == 3
+    assert jobs.exactly_once_topic_output(spark, scratch).count() == 3
+    assert sum(r[0] for r in jobs.hourly_site_volume_stream(spark, scratch).select("records").collect()) == 3
