@@ -149,5 +149,5 @@ def heavy_sites(records: DataFrame, share: float = 0.01) -> DataFrame:
     """
     keyed = records.where(F.col("msg_key").isNotNull())
     per_site = keyed.groupBy(site(F.col("msg_key")).alias("site")).agg(F.count(F.lit(1)).alias("records"))
-    total = F.sum("records").over(Window.partitionBy())
-    return per_site.withColumn("_n", total).where(F.col("records") >= F.lit(share) * F.col("_n")).drop("_n")
+    total = keyed.agg(F.count(F.lit(1)).alias("_n"))
+    return per_site.crossJoin(F.broadcast(total)).where(F.col("records") >= F.lit(share) * F.col("_n")).drop("_n")
