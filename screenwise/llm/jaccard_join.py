@@ -1,9 +1,8 @@
 """Join documents whose sets of five-word runs have a Jaccard similarity of 0.8 or more.
 
-Equal texts are one text from the start. A MinHash LSH forest proposes groups: every
-tree sorts texts by a sequence of minima, and texts with a common prefix meet. The
-prefix is shortened from its full length until a pair at the threshold is found with
-the target recall. Proposed links are only used to bring texts together; there every
+Equal texts are one text from the start. MinHash banding proposes groups: texts meet
+whose minima are all equal in some band. Bands are as long as they can be while a pair
+at the threshold is found with the target recall. Proposed links are only used to bring texts together; there every
 pair is compared exactly, on the sets themselves.
 
 A group is compared in blocks, so that no task holds more than two blocks of it. Pairs
