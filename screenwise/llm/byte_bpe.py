@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from screenwise.llm.text import utf8
 from screenwise.sources.tables import read_table
 
-# The split pattern that belongs to the rank files.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split pattern that belongs to the rank files, with alternatives grouped so that the search never goes back.
+PRE_TOKEN = r"""'(?:s|t|re|ve|m|ll|d)| ?(?:\p{L}++|\p{N}++|[^\s\p{L}\p{N}]++)|\s+(?!\S)|\s+"""
 
 # Byte runs up to this length are merged directly.
 LEAF_BYTES = 32
@@ -41,7 +41,7 @@ DIRECT_BYTES = 500
 # Tokens on each side of a boundary that are encoded again at first.
 WINDOW = 2
 
-CACHED_PIECES = 200_000
+CACHED_PIECES = 400_000
 CACHED_PAIRS = 100_000
 
 # Tokens that are decoded at once, below the tree.
@@ -54,6 +54,7 @@ class BytePairs:
     def __init__(self, ranks: bytes) -> None:
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.bytes_of = {rank: token for token, rank in self.ranks.items()}
+        self.pack = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
         self.pieces = regex.compile(PRE_TOKEN)
         self.packed = lru_cache(CACHED_PIECES)(self._packed)
         self.stay_apart = lru_cache(CACHED_PAIRS)(self._stay_apart)
@@ -63,17 +64,17 @@ class BytePairs:
         if len(raw) > DIRECT_BYTES:
             return self._merge_long(raw)
         rank, none = self.ranks.get, len(self.ranks)
-        parts = [raw[i : i + 1] for i in range(len(raw))]
+        cuts = list(range(len(raw) + 1))
         ranks = [rank(raw[i : i + 2], none) for i in range(len(raw) - 1)]  # of each part with the next
-        while ranks and (least := min(ranks)) < none:
+        ranks.append(none)
+        while (least := min(ranks)) < none:
             at = ranks.index(least)
-            parts[at] += parts.pop(at + 1)
-            del ranks[at]
-            if at < len(ranks):
-                ranks[at] = rank(parts[at] + parts[at + 1], none)
+            del cuts[at + 1], ranks[at]
+            if at + 2 < len(cuts):
+                ranks[at] = rank(raw[cuts[at] : cuts[at + 2]], none)
             if at:
-                ranks[at - 1] = rank(parts[at - 1] + parts[at], none)
-        return parts
+                ranks[at - 1] = rank(raw[cuts[at - 1] : cuts[at + 1]], none)
+        return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def _merge_long(self, raw: bytes) -> list[bytes]:
         """The same with a heap of pairs, for windows that have grown long, as in runs of one character."""
@@ -122,8 +123,7 @@ class BytePairs:
 
     def _packed(self, piece: str) -> bytes:
         raw = utf8(piece)
-        tokens = [raw] if raw in self.ranks else self.tokens(raw)
-        return np.array([self.ranks[t] for t in tokens], "<u4").tobytes()
+        return self.pack.get(raw) or b"".join(map(self.pack.__getitem__, self.tokens(raw)))
 
     def encode(self, text: str | None) -> bytes:
         """Packed token numbers of a text; no token reaches over the end of a pre-token."""

@@ -10,6 +10,9 @@ import tiktoken
 
 from screenwise.llm import byte_bpe
 
+# The rank file's split pattern as its publisher writes it.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 ALPHABETS = ["ab", "aaaa", "abcdefgh", " ", "été東京 한국어", "0123", "\n\t ", "🙂👩‍👩‍👧", "=-_.", "'re 'll"]
 
 
@@ -25,7 +28,7 @@ def pairs():
 
 @pytest.fixture(scope="module")
 def encoder(pairs):
-    return tiktoken.Encoding("ranks", pat_str=byte_bpe.PRE_TOKEN, mergeable_ranks=pairs.ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=pairs.ranks, special_tokens={})
 
 
 def made_up(seed, longest):
