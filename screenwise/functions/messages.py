@@ -4,16 +4,18 @@ A payload is scorable when it is valid UTF-8 holding one JSON object whose 21
 indicator fields (matched by exact case) are numbers that are finite as 32-bit
 floats. Extra fields are ignored and a repeated field keeps its last value.
 
-Decoding parses the text twice with ``from_json``: once into 32-bit floats, and
-once into strings with a corrupt-record column. The string parse never fails on
-a value's type, so its corrupt column marks text that is not one JSON object;
-comparing the two tells an absent or null field from a string or boolean one.
-Both parses run in the JVM inside whole-stage code generation.
+A payload is parsed into 32-bit floats. Where that finds nothing to object to, the record
+is fine. Any other payload is parsed again into variants, which keep the kind of a value:
+so a string or boolean is told from a number however it is written.
+
+The text is parsed as a field of an object that holds a second field behind it: text that
+is cut off, or goes on after its object has ended, takes that second field away.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,8 @@ from pyspark.sql import types as T
 
 from screenwise.indicators import INDICATORS
 
-_CORRUPT = "_corrupt"
+# Fields of the object that a payload is wrapped in.
+_PAYLOAD, _CLOSED, _CORRUPT = "_payload", "_closed", "_corrupt"
 
 # Validation reasons, in the order they are checked.
 REASONS = ("null_payload", "not_utf8", "not_object", "missing", "not_number", "not_finite", "ok")
@@ -31,10 +34,6 @@ def float_schema(fields: Sequence[str] = INDICATORS) -> T.StructType:
     return T.StructType([T.StructField(f, T.FloatType()) for f in fields])
 
 
-def text_schema(fields: Sequence[str] = INDICATORS) -> T.StructType:
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields] + [T.StructField(_CORRUPT, T.StringType())])
-
-
 def payload_text(value: Column) -> Column:
     """Bytes as UTF-8 text; invalid sequences become U+FFFD, null stays null."""
     return F.make_valid_utf8(value.cast("string"))
@@ -44,27 +43,49 @@ def is_utf8(value: Column) -> Column:
     return F.is_valid_utf8(value.cast("string"))
 
 
-def _is_number(parsed: Column, text: Column) -> Column:
-    """A field holds a JSON number (NaN and Infinity literals included).
+def parse_object(text: Column, payload: T.StructType) -> Column:
+    """A JSON text parsed as one object: struct with the payload, whether it ended properly, and any text with a fault."""
+    fields = [T.StructField(_PAYLOAD, payload), T.StructField(_CLOSED, T.BooleanType()), T.StructField(_CORRUPT, T.StringType())]
+    wrapped = F.concat(F.lit(f'{{"{_PAYLOAD}":'), text, F.lit(f',"{_CLOSED}":true}}'))
+    return F.from_json(wrapped, T.StructType(fields), {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _CORRUPT})
 
-    A number parses as a float and its text starts with a digit or sign; the
-    non-finite literals come back from the text parse quoted, while the strings
-    "NaN" or "Infinity" come back bare, so those are told apart too. Of a repeated
-    field the float parse keeps the last number and the text parse the last value,
-    so a number followed by a different quoted one shows as a difference.
-    """
-    same = F.abs(text.cast("float") - parsed) <= F.abs(parsed) * 1e-5
-    return parsed.isNotNull() & ((text.rlike("^-?[0-9]") & (same | (F.abs(parsed) == float("inf")))) | text.startswith('"'))
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _judged(value: Column) -> Column:
+    """struct<fault, number> of a variant; a fault is the place of its reason, counted from the end of REASONS."""
+    kind, number = F.substring(F.schema_of_variant(value), 1, 3), F.try_variant_get(value, "$", "float")
+    judged = lambda fault, number: F.struct(fault.alias("fault"), number.cast("float").alias("number"))
+    return (
+        F.when(value.isNull() | F.is_variant_null(value), judged(F.lit(3), F.lit(None)))
+        .when(~kind.isin("BIG", "DEC", "DOU"), judged(F.lit(2), F.lit(None)))
+        .otherwise(judged(F.when(F.abs(number) < float("inf"), 0).otherwise(1), number))
+    )
 
 
-def decode_struct(text: Column, fields: Sequence[str] = INDICATORS) -> tuple[Column, Column]:
-    """Typed and text parses of a JSON payload, as two struct columns."""
-    typed = F.from_json(text, float_schema(fields))
-    raw = F.from_json(text, text_schema(fields), {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"})
-    # Read as the content of a list, text behind the object breaks it or adds elements.
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StructType([])), {"allowSingleQuotes": "false"})
-    raw = F.when(F.size(listed) == 1, raw)
-    return typed, raw
+def _examined(text: Column, fields: Sequence[str]) -> Column:
+    """struct<fault, numbers> of any text, from the kinds of its values."""
+    variants = T.StructType([T.StructField(f, T.VariantType()) for f in fields])
+
+    def examine(read: Column) -> Column:
+        payload = F.when(read[_CLOSED], read[_PAYLOAD])
+        fault = lambda judged: F.when(payload.isNull(), 4).otherwise(F.array_max(judged["fault"]))
+        judged = F.transform(F.array(*[payload[f] for f in fields]), _judged)
+        return _bound(judged, lambda j: _result(fault(j), [j[i]["number"] for i in range(len(fields))]))
+
+    return _bound(parse_object(text, variants), examine)
+
+
+def _result(fault: Column, numbers: Sequence[Column]) -> Column:
+    return F.struct(fault.alias("fault"), F.struct(*[n.alias(f"_{i}") for i, n in enumerate(numbers)]).alias("numbers"))
+
+
+def _computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a one-row generator: what is derived from it, filters too, never computes it again."""
+    return df.withColumn(name, F.explode(F.array(value)))
 
 
 def with_decoded(
@@ -72,49 +93,24 @@ def with_decoded(
 ) -> DataFrame:
     """Add one float column per field, ``reason`` and ``valid``.
 
-    Values follow the typed parse except that a string or boolean field is null.
-    ``reason`` is the first of :data:`REASONS` that applies.
+    A field that is absent or no number is null, and so are all fields of text that is
+    not one JSON object. ``reason`` is the first of :data:`REASONS` that applies.
     """
     value = F.col(value_col)
-    text = payload_text(value)
-    typed, raw = decode_struct(text, fields)
-    # The parses are produced by a one-row generator: filters on the derived
-    # columns cannot be pushed below it, so each payload is parsed exactly once.
-    parsed = F.explode(F.array(F.struct(typed.alias("t"), raw.alias("r"), is_utf8(value).alias("u"))))
-    staged = (
-        df.withColumn("_parsed", parsed)
-        .withColumn("_typed", F.col("_parsed.t"))
-        .withColumn("_raw", F.col("_parsed.r"))
-        .withColumn("_utf8", F.col("_parsed.u"))
-        .drop("_parsed")
-    )
-    is_object = F.col("_raw").isNotNull() & F.col(f"_raw.{_CORRUPT}").isNull()
-    missing = [F.col(f"_raw.`{f}`").isNull() for f in fields]
-    numbers = [_is_number(F.col(f"_typed.`{f}`"), F.col(f"_raw.`{f}`")) for f in fields]
-    finite = [
-        ~F.isnan(F.col(f"_typed.`{f}`")) & (F.abs(F.col(f"_typed.`{f}`")) < F.lit(float("inf"))) for f in fields
-    ]
-    any_missing = F.array_contains(F.array(*missing), True)
-    any_not_number = F.array_contains(F.array(*[~n for n in numbers]), True)
-    any_not_finite = F.array_contains(F.array(*[F.coalesce(~f, F.lit(True)) for f in finite]), True)
+    read = _computed_once(df, "_read", parse_object(payload_text(value), float_schema(fields)))
+    floats = [F.col(f"_read.{_PAYLOAD}.`{f}`") for f in fields]
+    # Null if a number is absent, and infinite or NaN if one of them is.
+    size = reduce(Column.__add__, [F.abs(f).cast("double") for f in floats])
+    clean = F.col(f"_read.{_CLOSED}") & F.col(f"_read.{_CORRUPT}").isNull() & (size < float("inf"))
+    found = F.when(clean, _result(F.lit(0), floats)).otherwise(_examined(payload_text(value), fields))
+    read = _computed_once(read, "_read", found)
     reason = (
         F.when(value.isNull(), F.lit("null_payload"))
-        .when(~F.col("_utf8"), F.lit("not_utf8"))
-        .when(~is_object, F.lit("not_object"))
-        .when(any_missing, F.lit("missing"))
-        .when(any_not_number, F.lit("not_number"))
-        .when(any_not_finite, F.lit("not_finite"))
-        .otherwise(F.lit("ok"))
+        .when(~is_utf8(value), F.lit("not_utf8"))
+        .otherwise(F.element_at(F.array(*map(F.lit, REASONS)), -1 - F.col("_read.fault")))
     )
-    decoded = [
-        F.when(is_object & _is_number(F.col(f"_typed.`{f}`"), F.col(f"_raw.`{f}`")), F.col(f"_typed.`{f}`"))
-        .cast("float")
-        .alias(prefix + f)
-        for f in fields
-    ]
-    return staged.select("*", *decoded, reason.alias("reason")).withColumn(
-        "valid", F.col("reason") == "ok"
-    ).drop("_typed", "_raw", "_utf8")
+    numbers = [F.col(f"_read.numbers._{i}").alias(prefix + f) for i, f in enumerate(fields)]
+    return read.select(*df.columns, *numbers, reason.alias("reason")).withColumn("valid", F.col("reason") == "ok")
 
 
 def all_finite(cols: Sequence[Column]) -> Column:

@@ -25,6 +25,22 @@ CASES = [
     (b"", None, None, "not_object"),
     (None, None, None, "null_payload"),
     (b'{"a":1,"b":2,"c":"\xff"}', 1.0, 2.0, "not_utf8"),
+    # Of a repeated field the last value counts, with its kind.
+    (b'{"a":1,"a":"7x","b":2}', None, 2.0, "not_number"),
+    (b'{"a":1,"a":"1","b":2}', None, 2.0, "not_number"),
+    (b'{"a":1,"a":null,"b":2}', None, 2.0, "missing"),
+    (b'{"a":"x","a":1,"b":2}', 1.0, 2.0, "ok"),
+    (b'{"a":-Infinity,"b":-0.5}', "-inf", -0.5, "not_finite"),
+    (b'{"a":[1],"b":{"c":2}}', None, None, "not_number"),
+    # Text that goes on behind its object, and text that is no strict JSON.
+    (b' {"a":1,"b":2} \n', 1.0, 2.0, "ok"),
+    (b'{"a":1,"b":2} junk', None, None, "not_object"),
+    (b'{"a":1,"b":2}}', None, None, "not_object"),
+    (b'{"a":1,"b":2}]', None, None, "not_object"),
+    (b'{"a":1,"b":2}{"a":1,"b":2}', None, None, "not_object"),
+    (b'{"a":1,"b":2},{"a":1,"b":2}', None, None, "not_object"),
+    (b"{'a':1,'b':2}", None, None, "not_object"),
+    (b"null", None, None, "not_object"),
 ]
 
 
@@ -34,7 +50,9 @@ def same(x, expected):
     if expected == "nan":
         return x is not None and math.isnan(x)
     if expected == "inf":
-        return x is not None and math.isinf(x)
+        return x == math.inf
+    if expected == "-inf":
+        return x == -math.inf
     return x == expected
 
 
