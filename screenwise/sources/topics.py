@@ -17,7 +17,9 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,16 +119,22 @@ def read_topics(spark: SparkSession, store: TopicStore, topics: Sequence[str] |
     paths = [p for p in _directory_paths(store, topics) if store.table is not None or _exists(spark, p)]
     if not paths:
         return spark.createDataFrame([], TOPIC_FILE_SCHEMA)
-    df = _with_headers(spark.read.schema(_file_schema(spark, paths[0])).parquet(*paths))
+    parts = [_with_headers(_files(spark.read, spark, p).parquet(p)) for p in paths]
+    df = reduce(DataFrame.unionByName, parts)
     return df.where(F.col("topic").isin(*topics)) if topics else df
 
 
-def _file_schema(spark: SparkSession, path: str) -> T.StructType:
+def _files(reader, spark: SparkSession, path: str):
+    """A reader of record files. Batches committed under an id lie in folders of their own.
+
+    Topics written by this library have headers; a stored table may not. A topic
+    without files yet is read as one written by this library.
+    """
     try:
-        names = set(spark.read.parquet(path).columns)
-    except Exception:
-        names = set()
-    return TOPIC_FILE_SCHEMA if "headers" in names else RECORD_SCHEMA
+        headers = "headers" in spark.read.option("recursiveFileLookup", True).parquet(path).columns
+    except AnalysisException:
+        headers = True
+    return reader.schema(TOPIC_FILE_SCHEMA if headers else RECORD_SCHEMA).option("recursiveFileLookup", True)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -166,19 +174,25 @@ def read_topic_stream(
         if min_partitions:
             reader = reader.option("minPartitions", str(min_partitions))
         return _from_kafka(reader.load())
-    paths = _directory_paths(store, topics)
-    if len(paths) != 1:
-        raise ValueError("a directory stream reads one folder; use a table store or one topic")
-    path = paths[0]
-    reader = spark.readStream.schema(_file_schema(spark, path))
+    streams = [_follow_folder(spark, path, max_per_trigger) for path in _directory_paths(store, topics)]
+    df = reduce(DataFrame.unionByName, streams)
+    return df.where(F.col("topic").isin(*topics)) if (topics and store.table is not None) else df
+
+
+def _follow_folder(spark: SparkSession, path: str, max_per_trigger: int | None) -> DataFrame:
+    """The record files of one folder as a stream; a topic that has no folder yet gets one."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    if not _exists(spark, path):
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    reader = _files(spark.readStream, spark, path)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     if _is_file(spark, path):
         # A single stored file: follow its folder, restricted to that file name.
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        reader = reader.option("pathGlobFilter", os.path.basename(path)).option("recursiveFileLookup", False)
         path = os.path.dirname(path)
-    df = _with_headers(reader.parquet(path))
-    return df.where(F.col("topic").isin(*topics)) if (topics and store.table is not None) else df
+    return _with_headers(reader.parquet(path))
 
 
 def position_headers(prefix: str = "") -> Column:
@@ -237,7 +251,7 @@ def publish(messages: DataFrame, store: TopicStore, topic: str) -> None:
     # rise across publishes within every partition, as a broker assigns them.
     start = 0
     if _exists(spark, path):
-        last = spark.read.parquet(path).agg(F.max("kafka_offset")).first()[0]
+        last = spark.read.option("recursiveFileLookup", True).schema(TOPIC_FILE_SCHEMA).parquet(path).agg(F.max("kafka_offset")).first()[0]
         start = 0 if last is None else int(last) + 1
     with_positions = messages.withColumn("kafka_partition", F.spark_partition_id()).withColumn(
         "kafka_offset",
@@ -248,6 +262,24 @@ def publish(messages: DataFrame, store: TopicStore, topic: str) -> None:
     _with_headers(with_positions).write.mode("append").parquet(path)
 
 
+def publish_batch(messages: DataFrame, store: TopicStore, topic: str, batch_id: int) -> None:
+    """Commit one batch of a stream to a directory topic under its id.
+
+    A batch that is repeated after a failure takes the place of its earlier attempt, so
+    every record is in the topic once. Offsets rise from batch to batch. Kafka has no
+    such replacement: there a repeated batch adds records, which carry their source
+    position for readers to tell them apart.
+    """
+    if store.kind == "kafka":
+        publish(messages, store, topic)
+        return
+    within = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    placed = messages.withColumn("kafka_partition", F.spark_partition_id()).withColumn(
+        "kafka_offset", F.lit(batch_id << 33).cast("bigint") + within
+    )
+    _with_headers(placed).write.mode("overwrite").parquet(os.path.join(store.topic_path(topic), f"batch-{batch_id:012d}"))
+
+
 def stream_to_topic(messages: DataFrame, store: TopicStore, topic: str, checkpoint: str, trigger_once: bool = True):
     """Start a streaming query appending records to a topic; returns the query.
 

@@ -13,16 +13,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from screenwise.functions.messages import with_decoded
+from screenwise.functions.messages import float_schema, with_decoded
 from screenwise.indicators import INDICATORS, RAW_LABEL
 from screenwise.operators import topic_stats as ts
 from screenwise.operators.split import with_occurrence_key
 from screenwise.plans.message_jobs import TOPICS, rule_prediction, topic_table_store
 from screenwise.plans.scoring import load_model, rule_model, save_model, score
 from screenwise.sources.tables import new_run_dir, read_records
-from screenwise.sources.topics import TopicStore, as_messages, publish, read_topic_stream, read_topics
-from screenwise.streaming.scoring import await_all, read_quarantine, read_scored, start_scoring
+from screenwise.sources.topics import TopicStore, as_messages, publish, publish_batch, read_topic_stream, read_topics
+from screenwise.streaming.scoring import await_all, read_quarantine, read_scored, scored_messages, start_scoring
 
 OUT_TOPIC = "screening_scored"
 QUARANTINE_TOPIC = "screening_quarantine"
@@ -312,33 +314,77 @@ def exactly_once_scoring(
     """Score each record position exactly once across failures and restarts.
 
     Positions already delivered are kept in checkpointed streaming state, so a
-    record delivered again (however late) is not scored twice; each micro-batch
-    is written to its own ``batch_id`` folder with overwrite, so a batch that is
-    re-run after a failure replaces its earlier partial output instead of adding
-    to it. Returns the delivered rows.
+    record delivered again (however late) is not scored twice. Each micro-batch is
+    committed to the output topic under its id, so a batch that is re-run after a
+    failure replaces its earlier output instead of adding to it. Returns the
+    messages of the output topic.
     """
     model = load_model(model_path) if model_path else _saved_rule(spark, run_dir)
-    records = read_topic_stream(spark, source, topics)
-    fresh = records.dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
+    fresh = read_topic_stream(spark, source, topics).dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
     decoded = with_decoded(fresh, "msg_value").where("valid")
-    scored = score(model, decoded.select("topic", "kafka_partition", "kafka_offset", *INDICATORS), "float")
-    out = os.path.join(run_dir, "delivered")
+    sink = TopicStore.directory(os.path.join(run_dir, "topics"))
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        publish_batch(batch, sink, OUT_TOPIC, batch_id)
 
     q = (
-        scored.writeStream.outputMode("append")
+        scored_messages(decoded, model, OUT_TOPIC)
+        .writeStream.outputMode("append")
         .foreachBatch(deliver)
         .option("checkpointLocation", os.path.join(run_dir, "checkpoints", "exactly-once"))
         .trigger(availableNow=True)
         .start()
     )
     await_all([q])
-    return spark.read.parquet(out)
+    return read_scored(spark, sink, OUT_TOPIC)
 
 
 def exactly_once_topic_output(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run_dir = new_run_dir(spark, "exactly-once")
-    delivered = exactly_once_scoring(spark, topic_table_store(tables_dir), run_dir)
-    return delivered.select("topic", "kafka_partition", "kafka_offset", *INDICATORS, "prediction")
+    """The output topic after every stored record was delivered to it exactly once."""
+    return exactly_once_scoring(spark, topic_table_store(tables_dir), new_run_dir(spark, "exactly-once"))
+
+
+# ---------------------------------------------------------------- following results
+
+
+def results_topic(topic: str) -> str:
+    """The topic that the scores of an input topic go to."""
+    return f"{topic}_results"
+
+
+def score_each_topic(spark: SparkSession, source: TopicStore, run_dir: str, topics: Sequence[str]) -> TopicStore:
+    """Score every topic by a stream of its own into its own results topic."""
+    model = _saved_rule(spark, run_dir)
+    sink = TopicStore.directory(os.path.join(run_dir, "topics"))
+    for topic in topics:
+        checkpoint = os.path.join(run_dir, "checkpoints", topic)
+        await_all(start_scoring(spark, source, model, sink, results_topic(topic), checkpoint, [topic], "quarantine"))
+    return sink
+
+
+def start_following(
+    spark: SparkSession, store: TopicStore, topics: Sequence[str], out: str, checkpoint: str, until_caught_up: bool = True
+) -> StreamingQuery:
+    """Follow several results topics as one stream, from their start, into a table at ``out``.
+
+    A topic may be empty or not there yet. With ``until_caught_up`` the stream stops once
+    it has handled all messages; started again with the same checkpoint it goes on from there.
+    """
+    schema = float_schema([*INDICATORS, "prediction"])
+    messages = read_topic_stream(spark, store, topics).select("topic", F.from_json(F.col("msg_value").cast("string"), schema).alias("m"))
+    writer = messages.select("topic", "m.*").writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if until_caught_up else writer).start()
+
+
+def follow_result_topics(spark: SparkSession, tables_dir: str, topics: Sequence[str] | None = None) -> DataFrame:
+    """Every live prediction in one place: each stored topic is scored by its own stream,
+    and one further stream follows the results topics (all of them unless some are listed)."""
+    run_dir = new_run_dir(spark, "follow-results")
+    stored = [r.topic for r in read_records(spark, tables_dir).select("topic").distinct().orderBy("topic").collect()]
+    store = score_each_topic(spark, topic_table_store(tables_dir), run_dir, stored)
+    followed = list(topics) if topics else [results_topic(t) for t in stored]
+    out = os.path.join(run_dir, "followed")
+    if followed:
+        await_all([start_following(spark, store, followed, out, os.path.join(run_dir, "checkpoints", "followed"))])
+    schema = T.StructType([T.StructField("topic", T.StringType()), *float_schema([*INDICATORS, "prediction"])])
+    return spark.read.schema(schema).parquet(out) if followed else spark.createDataFrame([], schema)

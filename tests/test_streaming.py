@@ -92,7 +92,7 @@ def test_exactly_once_survives_rerun_and_redelivery(spark, scratch):
     again = exactly_once_scoring(spark, TopicStore.stored_table(store.topic_path("t")), run, ["t"])
     assert again.count() == 30
     assert again.select("topic", "kafka_partition", "kafka_offset").distinct().count() == 30
-    deduped = dedupe_scored(again.drop("batch_id").unionByName(again.drop("batch_id")))
+    deduped = dedupe_scored(again.unionByName(again))
     assert deduped.count() == 30 and {r.copies for r in deduped.collect()} == {2}
 
 
@@ -150,3 +150,54 @@ def test_streams_read_every_stored_topic(spark, scratch):
     assert jobs.stream_dedupe_topic_positions(spark, scratch).count() == 3
     assert jobs.exactly_once_topic_output(spark, scratch).count() == 3
     assert sum(r[0] for r in jobs.hourly_site_volume_stream(spark, scratch).select("records").collect()) == 3
+
+
+def test_a_repeated_batch_replaces_its_earlier_attempt(spark, scratch):
+    from screenwise.sources.topics import publish_batch, read_topic_stream
+
+    store = TopicStore.directory(scratch)
+    _, msgs = indicator_rows(spark, 6)
+    publish_batch(msgs.limit(4), store, "t", 0)
+    publish_batch(msgs, store, "t", 0)
+    publish_batch(msgs, store, "t", 1)
+    topic = read_topics(spark, store, ["t"])
+    assert topic.count() == 12
+    assert topic.select("kafka_partition", "kafka_offset").distinct().count() == 12
+    publish(msgs, store, "t")
+    assert read_topics(spark, store, ["t"]).count() == 18
+    seen = read_topic_stream(spark, store, ["t"]).writeStream.format("memory").queryName("seen").trigger(availableNow=True).start()
+    seen.awaitTermination()
+    assert spark.table("seen").count() == 18
+
+
+def test_results_topics_are_followed_together(spark, scratch):
+    from screenwise.streaming import jobs
+
+    source = TopicStore.directory(os.path.join(scratch, "in"))
+    for topic, n in (("a", 5), ("b", 3)):
+        publish(indicator_rows(spark, n, bad=[b"junk"])[1].withColumn("topic", F.lit(topic)), source, topic)
+    run = os.path.join(scratch, "run")
+    store = jobs.score_each_topic(spark, source, run, ["a", "b"])
+
+    def follow(name, topics):
+        out = os.path.join(scratch, name)
+        jobs.await_all([jobs.start_following(spark, store, topics, out, out + "-checkpoint")])
+        return sorted(tuple(r) for r in spark.read.parquet(out).collect())
+
+    together = follow("both", ["a_results", "b_results", "later_results"])
+    assert [r[0] for r in together] == ["a_results"] * 5 + ["b_results"] * 3
+    assert together == follow("turned", ["b_results", "a_results"]) == sorted(follow("a", ["a_results"]) + follow("b", ["b_results"]))
+
+    # A follower that keeps running sees what reaches any topic after it began, a new one too.
+    out = os.path.join(scratch, "live")
+    live = jobs.start_following(spark, store, ["a_results", "later_results"], out, out + "-checkpoint", until_caught_up=False)
+    try:
+        live.processAllAvailable()
+        assert spark.read.parquet(out).count() == 5
+        for topic, n in (("a", 2), ("later", 4)):
+            publish(indicator_rows(spark, n)[1].withColumn("topic", F.lit(topic)), source, topic)
+        jobs.score_each_topic(spark, source, run, ["a", "later"])
+        live.processAllAvailable()
+        assert {r.topic: r["count"] for r in spark.read.parquet(out).groupBy("topic").count().collect()} == {"a_results": 7, "later_results": 4}
+    finally:
+        live.stop()
