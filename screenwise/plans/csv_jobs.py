@@ -19,10 +19,15 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "survey_csv_lines").select("file_name", "line_no", "line")
 
 
+def parsed_exports(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of the good export lines, and the lines that do not parse."""
+    return cx.parse_exports(_lines(spark, tables_dir))
+
+
 def ingest_survey_csv_exports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed survey rows of the good export lines; bad lines are written to a rejects folder."""
     out_dir = out_dir or new_run_dir(spark, "ingest-csv")
-    rows, rejects = cx.parse_exports(_lines(spark, tables_dir))
+    rows, rejects = parsed_exports(spark, tables_dir)
     rejects.write.mode("overwrite").parquet(os.path.join(out_dir, "rejects"))
     return rows
 

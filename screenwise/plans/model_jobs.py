@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark import StorageLevel
@@ -49,9 +50,19 @@ def _train_held(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
 # ---------------------------------------------------------------- single fits
 
 
-def fit_weighted_logistic_regression(spark: SparkSession, tables_dir: str, c: float = 1.0) -> DataFrame:
+def survey_model(spark: SparkSession, tables_dir: str, c: float = 1.0) -> tuple[PipelineModel, DataFrame]:
+    """The class-weighted logistic regression of the survey, and the rows it was fitted on."""
     train, _ = _train_held(spark, tables_dir)
-    model = md.fit(train, "logistic_regression", {"C": c}, key_cols=[SURVEY_KEY])
+    return md.fit(train, "logistic_regression", {"C": c}, key_cols=[SURVEY_KEY]), train
+
+
+def survey_rows_held_back(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The survey rows that :func:`survey_model` does not see."""
+    return _train_held(spark, tables_dir)[1]
+
+
+def fit_weighted_logistic_regression(spark: SparkSession, tables_dir: str, c: float = 1.0) -> DataFrame:
+    model, _ = survey_model(spark, tables_dir, c)
     schema = "term string, position int, coefficient double"
     return spark.createDataFrame(md.logistic_terms(model), schema)
 
@@ -91,7 +102,22 @@ def logistic_coefficient_stability(spark: SparkSession, tables_dir: str, groups:
 
 # Fits of a search run concurrently from this many driver threads; each fit is
 # still a distributed job, the threads only overlap their scheduling.
-SEARCH_THREADS = 4
+SEARCH_THREADS = 8
+
+
+def _shared_fits(family: str, candidates: Sequence[Mapping[str, Any]]) -> list[tuple[Mapping[str, Any], list[int]]]:
+    """The fits a search needs: parameters, and the candidates they serve.
+
+    Boosted trees that differ in their number of rounds only are one fit of the most rounds.
+    """
+    fits: dict[str, tuple[Mapping[str, Any], list[int]]] = {}
+    for i, params in enumerate(candidates):
+        rest = {k: v for k, v in params.items() if family != "boosted_trees" or k != "n_estimators"}
+        largest, served = fits.get(md.params_text(rest), (params, []))
+        if params.get("n_estimators", 0) > largest.get("n_estimators", 0):
+            largest = params
+        fits[md.params_text(rest)] = largest, [*served, i]
+    return list(fits.values())
 
 
 def cross_validate(
@@ -102,20 +128,32 @@ def cross_validate(
     key_cols: Sequence[str],
     threads: int = SEARCH_THREADS,
 ) -> list[list[float]]:
-    """Class-1 F1 of every candidate on every fold, fitting on the other folds."""
+    """Class-1 F1 of every candidate on every fold, fitting on the other folds.
+
+    Each fold's rows are weighed, assembled and stored once for all candidates.
+    """
     from concurrent.futures import ThreadPoolExecutor
 
-    def one(task: tuple[int, int]) -> float:
-        ci, f = task
-        fit_rows = folded.where(F.col("fold") != f)
-        model = md.fit(fit_rows, family, candidates[ci], key_cols=key_cols)
-        scored = md.predict(model, folded.where(F.col("fold") == f).select("label", *INDICATORS))
-        return class_f1(scored, "label", "prediction")
+    prepared = [md.prepare(folded.where(F.col("fold") != f), family, key_cols=key_cols) for f in range(k)]
+    scores = [[0.0] * k for _ in candidates]
+
+    def one(task: tuple[Mapping[str, Any], list[int], int]) -> None:
+        params, served, f = task
+        model = prepared[f].fit(family, params)
+        left_out = folded.where(F.col("fold") == f).select("label", *INDICATORS)
+        for i in served:
+            shorter = family == "boosted_trees" and candidates[i]["n_estimators"] < params["n_estimators"]
+            candidate = md.first_rounds(model, candidates[i]["n_estimators"]) if shorter else model
+            scores[i][f] = class_f1(md.predict(candidate, left_out), "label", "prediction")
 
-    tasks = [(ci, f) for ci in range(len(candidates)) for f in range(k)]
-    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        results = list(pool.map(one, tasks))
-    return [results[ci * k : (ci + 1) * k] for ci in range(len(candidates))]
+    tasks = [(params, served, f) for params, served in _shared_fits(family, candidates) for f in range(k)]
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+            list(pool.map(one, tasks))
+    finally:
+        for fold in prepared:
+            fold.release()
+    return scores
 
 
 def best_index(means: Sequence[float]) -> int:
@@ -165,38 +203,102 @@ def _search_frame(spark: SparkSession, family: str, candidates, scores, best: in
     )
 
 
-def _search_job(spark: SparkSession, tables_dir: str, family: str) -> DataFrame:
-    folded = sj.fold_assignment(spark, tables_dir)
-    candidates, scores, best, _ = grid_search(folded, family)
+def _search_job(spark: SparkSession, tables_dir: str, family: str, out_dir: str | None = None) -> DataFrame:
+    """Search a family's grid; the best candidate, refitted on all train rows, is saved under ``out_dir``."""
+    candidates, scores, best, model = grid_search(sj.fold_assignment(spark, tables_dir), family)
+    save_model(model, os.path.join(out_dir or new_run_dir(spark, "search"), "model"))
     return _search_frame(spark, family, candidates, scores, best)
 
 
-def grid_search_logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _search_job(spark, tables_dir, "logistic_regression")
+def grid_search_logistic_regression(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _search_job(spark, tables_dir, "logistic_regression", out_dir)
+
+
+def grid_search_random_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _search_job(spark, tables_dir, "random_forest", out_dir)
+
+
+def grid_search_boosted_trees(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _search_job(spark, tables_dir, "boosted_trees", out_dir)
+
+
+def all_ones_f1(ones: int, rows: int) -> float:
+    """Class-1 F1 of predicting 1 for every row."""
+    return 2.0 * ones / (ones + rows) if rows else 0.0
+
 
+@dataclass
+class FamilyResult:
+    """A family's best candidate, refitted on all train rows and scored on the test rows."""
 
-def grid_search_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _search_job(spark, tables_dir, "random_forest")
+    family: str
+    params: Mapping[str, Any]
+    cv_f1: float
+    test_f1: float
+    model: PipelineModel
 
 
-def grid_search_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _search_job(spark, tables_dir, "boosted_trees")
+def compare_families(
+    split: DataFrame, families: Sequence[str], k: int, fold_seed: int, key_cols: Sequence[str]
+) -> tuple[list[FamilyResult], int, float]:
+    """Search every family on the train side of ``split`` and score its best on the test side.
+
+    All families see the same folds and test rows. Also returns the number of test rows and
+    the F1 of predicting 1 for all of them.
+    """
+    split = split.persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = (split.where(F.col("side") == side).drop("side") for side in ("train", "test"))
+    folded = stratified_folds(train, "label", key_cols, k, fold_seed)
+    try:
+        sizes = test.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1).alias("ones")).first()
+        results = []
+        for family in families:
+            candidates, scores, best, model = grid_search(folded, family, k, key_cols)
+            f1 = class_f1(md.predict(model, test.select("label", *INDICATORS)), "label", "prediction")
+            results.append(FamilyResult(family, candidates[best], sum(scores[best]) / k, f1, model))
+    finally:
+        split.unpersist()
+    return results, sizes.rows, all_ones_f1(sizes.ones, sizes.rows)
+
+
+# With fewer test rows, chance decides whether a model beats predicting 1 for everyone.
+ENOUGH_TEST_ROWS = 500
+
+
+def choose_family(test_f1: Sequence[float], test_rows: int, baseline_f1: float) -> int:
+    """Index of the greatest test F1, the earliest on ties.
+
+    Fails if every family scores 0, or if none is better than predicting 1 for everyone
+    although there are enough test rows to tell.
+    """
+    best = best_index(test_f1)
+    if not test_f1[best] > 0:
+        raise RuntimeError("every model family scores 0 on the test rows; no model saved")
+    if test_rows >= ENOUGH_TEST_ROWS and test_f1[best] <= baseline_f1:
+        raise RuntimeError("no model family beats predicting 1 for every test row; no model saved")
+    return best
 
 
 def holdout_f1_by_family(spark: SparkSession, tables_dir: str, families: Sequence[str] = FOLD_FAMILIES) -> DataFrame:
-    tt = sj.train_test_assignment(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    train = tt.where(F.col("side") == "train").drop("side")
-    test = tt.where(F.col("side") == "test").drop("side")
-    folded = stratified_folds(train, "label", [SURVEY_KEY], sj.FOLDS, sj.FOLD_SEED)
-    base = test.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("p")).first()
-    baseline = 2.0 * base.p / (base.p + base.n) if base.n else 0.0
-    rows = []
-    for family in families:
-        _, _, _, model = grid_search(folded, family)
-        f1 = class_f1(md.predict(model, test.select("label", *INDICATORS)), "label", "prediction")
-        rows.append((family, int(base.n), f1, baseline))
-    tt.unpersist()
-    return spark.createDataFrame(rows, "family string, test_rows bigint, f1 double, baseline_f1 double")
+    split = sj.train_test_assignment(spark, tables_dir)
+    results, rows, baseline = compare_families(split, families, sj.FOLDS, sj.FOLD_SEED, [SURVEY_KEY])
+    return spark.createDataFrame(
+        [(r.family, rows, r.test_f1, baseline) for r in results], "family string, test_rows bigint, f1 double, baseline_f1 double"
+    )
+
+
+def select_best_of_three_families(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tune logistic regression, forests and boosted trees, compare them on the same test rows
+    and save the best model under ``out_dir``."""
+    split = sj.train_test_assignment(spark, tables_dir)
+    families = [*md.FAMILY_ORDER, *md.OPTIONAL_FAMILIES]
+    results, rows, baseline = compare_families(split, families, sj.FOLDS, sj.FOLD_SEED, [SURVEY_KEY])
+    chosen = choose_family([r.test_f1 for r in results], rows, baseline)
+    save_model(results[chosen].model, os.path.join(out_dir or new_run_dir(spark, "select"), "model"))
+    return spark.createDataFrame(
+        [(r.family, md.params_text(r.params), r.cv_f1, r.test_f1, rows, baseline, i == chosen) for i, r in enumerate(results)],
+        "family string, best_params string, cv_f1 double, test_f1 double, test_rows bigint, baseline_f1 double, chosen boolean",
+    )
 
 
 # ---------------------------------------------------------------- selection
@@ -218,8 +320,8 @@ def select_best_model(
     the leaderboard ``family, best_params, cv_f1, holdout_f1, chosen``.
 
     Rows with a null or non-finite indicator are dropped. Rows may repeat; each
-    occurrence is a row, told apart by a copy number. Fails, saving nothing,
-    when every family scores 0.
+    occurrence is a row, told apart by a copy number. Fails, saving nothing, when
+    :func:`choose_family` finds no good family.
     """
     spark = offline.sparkSession
     usable = offline.select(F.col(label).cast("int").alias("label"), *INDICATORS).where(
@@ -227,30 +329,13 @@ def select_best_model(
     )
     keyed = with_occurrence_key(usable, "_copy")
     key_cols = ["label", *INDICATORS, "_copy"]
-    tt = stratified_split(keyed, "label", key_cols, fraction, split_seed, kept="train", held="test")
-    tt = tt.persist(StorageLevel.MEMORY_AND_DISK)
-    train = tt.where(F.col("side") == "train").drop("side")
-    test = tt.where(F.col("side") == "test").drop("side")
-    folded = stratified_folds(train, "label", key_cols, k, fold_seed)
-    board = []
-    models = {}
-    for family in families:
-        candidates, scores, best, model = grid_search(folded, family, k, key_cols)
-        cv = sum(scores[best]) / len(scores[best])
-        f1 = class_f1(md.predict(model, test.select("label", *INDICATORS)), "label", "prediction")
-        board.append([family, md.params_text(candidates[best]), cv, f1, False])
-        models[family] = model
-    tt.unpersist()
-    winner = None
-    for row in board:
-        if row[3] > 0 and (winner is None or row[3] > winner[3]):
-            winner = row
-    if winner is None:
-        raise RuntimeError("every model family scores 0 on the test rows; no model saved")
-    winner[4] = True
-    save_model(models[winner[0]], model_path)
+    split = stratified_split(keyed, "label", key_cols, fraction, split_seed, kept="train", held="test")
+    results, rows, baseline = compare_families(split, families, k, fold_seed, key_cols)
+    chosen = choose_family([r.test_f1 for r in results], rows, baseline)
+    save_model(results[chosen].model, model_path)
     return spark.createDataFrame(
-        [tuple(r) for r in board], "family string, best_params string, cv_f1 double, holdout_f1 double, chosen boolean"
+        [(r.family, md.params_text(r.params), r.cv_f1, r.test_f1, i == chosen) for i, r in enumerate(results)],
+        "family string, best_params string, cv_f1 double, holdout_f1 double, chosen boolean",
     )
 
 

@@ -22,13 +22,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenwise.indicators import INDICATORS
@@ -144,21 +145,34 @@ def class_weight_column(counts: Mapping[float, int], family: str) -> tuple[Any,
     return expr, n
 
 
-def fit(
+@dataclass
+class Prepared:
+    """Rows ready to fit one kind of model on, stored once for all its fits."""
+
+    stored: DataFrame
+    n_rows: int
+    features: Sequence[str]
+
+    def fit(self, family: str, params: Mapping[str, Any], seed: int = DEFAULT_SEED) -> PipelineModel:
+        model = estimator(family, params, self.n_rows, self.features, seed).fit(self.stored)
+        return PipelineModel(stages=[assembler(self.features), model])
+
+    def release(self) -> None:
+        self.stored.unpersist()
+
+
+def prepare(
     rows: DataFrame,
     family: str,
-    params: Mapping[str, Any],
     features: Sequence[str] = INDICATORS,
     label: str = "label",
     key_cols: Sequence[str] | None = None,
-    seed: int = DEFAULT_SEED,
-) -> PipelineModel:
-    """Fit one family on ``rows`` with weights computed from these rows.
+) -> Prepared:
+    """Weigh and assemble ``rows`` for fits of one family, with weights computed from these rows.
 
     ``rows`` needs the feature columns and a 0/1 ``label``; ``key_cols`` fix
     the row order for seeded tree learners. Class counts come from one small
-    aggregate; the assembled, weighted rows are partitioned by their number and
-    stored once for the learner's passes.
+    aggregate; the rows are partitioned by their number.
     """
     extra = [k for k in (key_cols or []) if k not in features and k not in (label, "label")]
     data = rows.select(*features, F.col(label).cast("double").alias("label"), *extra)
@@ -168,15 +182,40 @@ def fit(
         raise ValueError("labels must be 0 or 1")
     counts = {c: n for c, n in ((0.0, found.n0), (1.0, found.n1)) if n}
     weight, n_rows = class_weight_column(counts, family)
-    stage = assembler(features)
-    prepared = stage.transform(data.withColumn("weight", weight))
+    prepared = assembler(features).transform(data.withColumn("weight", weight))
     ordered = _stable_order(prepared, key_cols, fit_partitions(n_rows))
-    stored = ordered.select("features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    return Prepared(ordered.select("features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK), n_rows, features)
+
+
+def fit(
+    rows: DataFrame,
+    family: str,
+    params: Mapping[str, Any],
+    features: Sequence[str] = INDICATORS,
+    label: str = "label",
+    key_cols: Sequence[str] | None = None,
+    seed: int = DEFAULT_SEED,
+) -> PipelineModel:
+    """Fit one model on ``rows``; see :func:`prepare`."""
+    prepared = prepare(rows, family, features, label, key_cols)
     try:
-        model = estimator(family, params, n_rows, features, seed).fit(stored)
+        return prepared.fit(family, params, seed)
     finally:
-        stored.unpersist()
-    return PipelineModel(stages=[stage, model])
+        prepared.release()
+
+
+def first_rounds(model: PipelineModel, rounds: int) -> PipelineModel:
+    """Boosted trees as they were after their first ``rounds``: each round only adds a tree."""
+    *before, boosted = model.stages
+    java, gateway = boosted._java_obj, SparkSession.active().sparkContext._gateway
+    trees, weights = java.trees(), java.treeWeights()
+    tree_type = gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
+    kept = gateway.new_array(tree_type, min(rounds, len(trees)))
+    shares = gateway.new_array(gateway.jvm.double, len(kept))
+    for i in range(len(kept)):
+        kept[i], shares[i] = trees[i], weights[i]
+    shorter = gateway.jvm.org.apache.spark.ml.classification.GBTClassificationModel(java.uid(), kept, shares)
+    return PipelineModel(stages=[*before, GBTClassificationModel(java.copyValues(shorter, java.extractParamMap()))])
 
 
 def predict(model: PipelineModel, df: DataFrame, probability: bool = False) -> DataFrame:

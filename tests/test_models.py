@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from screenwise.indicators import INDICATORS, RISK_WEIGHTS
+from screenwise.plans import model_jobs as mj
 from screenwise.plans import models as md
 from screenwise.plans.scoring import (
     load_model,
@@ -57,7 +58,7 @@ def test_logistic_matches_newton_solve(spark):
         assert np.allclose(got, want, rtol=1e-4, atol=1e-6), (got - want)
 
 
-def test_forest_beats_all_ones_and_is_reproducible(spark):
+def test_forest_is_reproducible(spark):
     x, y = synthetic(600, seed=1)
     df = frame(spark, x, y)
     params = {"n_estimators": 20, "max_depth": 5, "min_samples_split": 2}
@@ -68,6 +69,79 @@ def test_forest_beats_all_ones_and_is_reproducible(spark):
     assert p1 == p2
 
 
+def boosted(rounds, depth=3, rate=0.1):
+    return {"learning_rate": rate, "max_depth": depth, "n_estimators": rounds}
+
+
+def test_the_first_rounds_of_a_long_fit_are_the_short_fit(spark, scratch):
+    df = frame(spark, *synthetic(300, seed=4))
+    scores = lambda m: [(r.prediction, round(r.probability, 12)) for r in md.predict(m, df, True).orderBy("resp_id").collect()]
+    long, short = (md.fit(df, "boosted_trees", boosted(n), key_cols=["resp_id"]) for n in (9, 4))
+    cut = md.first_rounds(long, 4)
+    assert scores(cut) == scores(short) != scores(long)
+    save_model(cut, scratch + "/cut")
+    assert scores(load_model(scratch + "/cut")) == scores(short)
+
+
+def test_boosted_trees_weigh_positives_by_the_class_ratio(spark):
+    x, y = synthetic(300, seed=5)
+    weights = {r.label: r.weight for r in md.prepare(frame(spark, x, y), "boosted_trees").stored.select("label", "weight").distinct().collect()}
+    assert weights == {0.0: 1.0, 1.0: pytest.approx((y == 0).sum() / y.sum())}
+
+
+def plain_f1(y, p):
+    tp, fp, fn = ((p == a) & (y == b) for a, b in ((1, 1), (1, 0), (0, 1)))
+    return 2 * tp.sum() / max(2 * tp.sum() + fp.sum() + fn.sum(), 1)
+
+
+def test_cross_validation_scores_match_separate_fits(spark):
+    x, y = synthetic(300, seed=6)
+    df = frame(spark, x, y).withColumn("fold", (F.col("resp_id") % 2).cast("int"))
+    fold = np.arange(len(y)) % 2
+    found = mj.cross_validate(df, "logistic_regression", [{"C": 0.1}, {"C": 10.0}], 2, ["resp_id"])
+    for c, scores in zip((0.1, 10.0), found):
+        for f, score_of_fold in enumerate(scores):
+            fx, fy = x[fold != f], y[fold != f]
+            w = np.where(fy == 1, len(fy) / (2 * fy.sum()), len(fy) / (2 * (len(fy) - fy.sum())))
+            beta = newton_solve(fx, fy, w, c)
+            predicted = (beta[0] + x[fold == f] @ beta[1:] > 0).astype(float)
+            assert score_of_fold == pytest.approx(plain_f1(y[fold == f], predicted))
+    grid = [boosted(n, d) for d in (2, 3) for n in (2, 5)]
+    found = mj.cross_validate(df, "boosted_trees", grid, 2, ["resp_id"])
+    for params, scores in zip(grid, found):
+        for f in range(2):
+            model = md.fit(df.where(F.col("fold") != f), "boosted_trees", params, key_cols=["resp_id"])
+            rows = md.predict(model, df.where(F.col("fold") == f)).select("label", "prediction").toPandas()
+            assert scores[f] == pytest.approx(plain_f1(rows.label.to_numpy(), rows.prediction.to_numpy()))
+
+
+def test_choosing_a_family():
+    assert mj.choose_family([0.4, 0.5, 0.5], 1000, 0.2) == 1
+    assert mj.choose_family([0.5, 0.5], 1000, 0.2) == 0
+    assert mj.choose_family([0.1, 0.15], 40, 0.2) == 1  # too few rows to tell
+    with pytest.raises(RuntimeError, match="scores 0"):
+        mj.choose_family([0.0, 0.0], 40, 0.2)
+    with pytest.raises(RuntimeError, match="predicting 1"):
+        mj.choose_family([0.1, 0.2], 1000, 0.2)
+    assert mj.all_ones_f1(1, 4) == pytest.approx(plain_f1(np.array([1, 0, 0, 0]), np.ones(4)))
+    assert mj.best_index([0.3, 0.7, 0.7]) == 1
+
+
+def test_three_families_share_their_test_rows(spark, scratch, monkeypatch):
+    small = {"logistic_regression": {"C": [1.0]}, "random_forest": {"max_depth": [3], "min_samples_split": [2], "n_estimators": [5]}, "boosted_trees": {"learning_rate": [0.1], "max_depth": [2], "n_estimators": [2, 4]}}
+    monkeypatch.setattr(md, "GRIDS", small)
+    x, y = synthetic(400, seed=7)
+    df = frame(spark, x, y).withColumn("label", F.col("label").cast("int")).withColumn("side", F.when(F.col("resp_id") % 5 == 0, "test").otherwise("train"))
+    monkeypatch.setattr(mj.sj, "train_test_assignment", lambda *_: df)
+    board = mj.select_best_of_three_families(spark, "", scratch).collect()
+    assert [r.family for r in board] == ["logistic_regression", "random_forest", "boosted_trees"]
+    assert {(r.test_rows, r.baseline_f1) for r in board} == {(80, mj.all_ones_f1(int(y[::5].sum()), 80))}
+    best = max(board, key=lambda r: r.test_f1)
+    assert [r.family for r in board if r.chosen] == [best.family]
+    rows = md.predict(load_model(scratch + "/model"), df.where("side = 'test'")).select("label", "prediction").toPandas()
+    assert plain_f1(rows.label.to_numpy(), rows.prediction.to_numpy()) == pytest.approx(best.test_f1)
+
+
 def test_saved_model_keeps_feature_order_and_predictions(spark, scratch):
     x, y = synthetic(200, seed=2)
     df = frame(spark, x, y)
