@@ -53,17 +53,21 @@ def flatten_parts(parts: Column, tokens_per_unit: dict[str, int] | None = None)
         )
         is_text = F.coalesce(part["kind"], F.lit("text")) == "text"
         placeholder = F.concat(F.lit("<|"), escape(part["kind"]), F.lit("_"), number.cast("string"), F.lit("|>"))
+        open_text = F.concat(seen["open"], F.coalesce(part["text"], F.lit("")))
         return F.struct(
-            F.concat(seen["text"], F.when(is_text, escape(part["text"])).otherwise(placeholder)).alias("text"),
+            F.when(is_text, seen["text"]).otherwise(F.concat(seen["text"], escape(seen["open"]), placeholder)).alias("text"),
+            F.when(is_text, open_text).otherwise(F.lit("")).alias("open"),
             F.when(is_text, seen["attachments"])
             .otherwise(F.concat(seen["attachments"], F.array(attachment)))
             .cast(ATTACHMENTS)
             .alias("attachments"),
         )
 
-    start = F.struct(F.lit("").alias("text"), F.array().cast(ATTACHMENTS).alias("attachments"))
+    # Text parts next to each other are one text, escaped once it is whole.
+    start = F.struct(F.lit("").alias("text"), F.lit("").alias("open"), F.array().cast(ATTACHMENTS).alias("attachments"))
     present = F.filter(F.coalesce(parts, F.array().cast(PARTS)), lambda p: p.isNotNull())
-    return F.aggregate(present, start, visit)
+    finish = lambda seen: F.struct(F.concat(seen["text"], escape(seen["open"])).alias("text"), seen["attachments"].alias("attachments"))
+    return F.aggregate(present, start, visit, finish)
 
 
 def format_chats(

@@ -9,7 +9,8 @@ The trees are fitted on pages laid out here from words of the given ones, becaus
 crawled pages come without labels. The layouts vary in tags, class names and order, so
 neither alone decides. At most ``SAMPLE_PAGES`` pages lend their words.
 
-Scripts, styles, comments, forms and other unseen elements never hold main text. Null and
+Scripts, styles, comments, forms and other unseen elements never hold main text, but a form
+may be wrapped around a whole page. Text that stands in no element is judged like one. Null and
 empty pages give an empty text; markup that is cut off or not closed is read as far as it goes.
 """
 
@@ -35,8 +36,9 @@ TRAINING_PAGES = 300
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)(?:>|\Z)"
+    r"|<svg(?=[\s/])[^>]*/>"
+    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
@@ -48,6 +50,9 @@ BLOCKS = set(
     "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 NEVER_MAIN = {"form", "button", "fieldset", "dialog", "menu"}
+# A form around one of these is a wrapper of the page: only its own controls and labels go.
+CONTENT = {"article", "main", "h1"}
+LOOSE = "text"  # the tag of text that stands in no element
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 CLOSED_BY_SAME = {"li", "dd", "dt", "td", "th", "tr", "p"}
 
@@ -86,16 +91,22 @@ def _marks(attributes: str) -> frozenset[str]:
 def parse(page: str) -> list[Node]:
     """The block elements of a page in document order, the first being the page itself."""
     nodes = [Node("body", frozenset(), -1, 0)]
-    at, links, place, run = 0, 0, 0, []
+    at, links, place, run, linked = 0, 0, 0, [], 0
 
     def flush() -> None:
-        nonlocal place, run
+        nonlocal place, run, linked
         text = " ".join(html.unescape("".join(run)).split())
         if text:
-            nodes[at].blocks.append((place, text))
-            nodes[at].chars += len(text)
+            node = nodes[at]
+            if at == 0:  # loose text is judged like an element of its own
+                node = Node(LOOSE, frozenset(), 0, 1)
+                nodes[0].children.append(len(nodes))
+                nodes.append(node)
+            node.blocks.append((place, text))
+            node.chars += len(text)
+            node.linked += linked
             place += 1
-        run = []
+        run, linked = [], 0
 
     position = 0
     for found in MARKUP.finditer(page):
@@ -103,8 +114,7 @@ def parse(page: str) -> list[Node]:
         position = found.end()
         if text:
             run.append(text)
-            if links:
-                nodes[at].linked += len(text)
+            linked += len(text) * links
         tag = found[3]
         if not tag:
             continue
@@ -266,12 +276,16 @@ class Layouts:
                 parts.append(self.extra())
             else:
                 parts.append(f"<{(tag := r.choice(['p', 'p', 'p', 'blockquote', 'h2']))}>{self.MAIN}{self.text(1, 150)}</{tag}>")
+        if r.random() < 0.1:  # a plain page without an element around its article
+            return "".join(f"{self.MAIN}{self.text(20, 150)}<hr>" if r.random() < 0.3 else part for part in parts)
         head = self.element("header", "menu", r.choice([f"<p>{self.text(1, 6)}</p>", self.links()])) if r.random() < 0.6 else ""
         before = "".join(self.extra() for _ in range(r.randint(0, 3)))
         after = "".join(self.extra() for _ in range(r.randint(0, 3)))
         foot = self.element("footer", "side", self.text(2, 30)) if r.random() < 0.8 else ""
         body = before + self.element(r.choice(["article", "main"]), "main", "".join(parts)) + after
-        return head + (f"<div>{body}</div>" if r.random() < 0.4 else body) + foot
+        page = head + (f"<div>{body}</div>" if r.random() < 0.4 else body) + foot
+        loose = " ".join(f'<a href="#">{self.text(1, 3)}</a>' for _ in range(r.randint(2, 8)))
+        return (loose if r.random() < 0.15 else "") + page + (self.text(2, 12) if r.random() < 0.15 else "")
 
 
 def _labelled(layouts: Layouts) -> list[tuple[list[float], float]]:
@@ -301,8 +315,10 @@ def decode(nodes: list[Node], margins: np.ndarray) -> str:
     main = -np.logaddexp(0, -2 * margins)
     other = -np.logaddexp(0, 2 * margins)
     keep, drop = np.append(0.0, main), np.append(-np.inf, other)
+    holds = [node.tag in CONTENT for node in nodes]
     for i in range(len(nodes) - 1, 0, -1):
-        if nodes[i].tag in NEVER_MAIN:
+        holds[nodes[i].parent] |= holds[i]
+        if nodes[i].tag in NEVER_MAIN and not (nodes[i].tag == "form" and holds[i]):
             keep[i] = -np.inf
         above = nodes[i].parent
         keep[above] += max(keep[i], drop[i])
@@ -310,7 +326,7 @@ def decode(nodes: list[Node], margins: np.ndarray) -> str:
     kept, blocks = [True] * len(nodes), []
     for i, node in enumerate(nodes):
         kept[i] = i == 0 or (kept[node.parent] and keep[i] > drop[i])
-        if kept[i]:
+        if kept[i] and node.tag != "form":
             blocks += node.blocks
     return "\n\n".join(text for _, text in sorted(blocks))
 

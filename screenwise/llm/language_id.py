@@ -12,7 +12,6 @@ is scored whole; null texts and those without letters are ``und`` with score 0.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,13 +20,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from screenwise.llm.text import broadcast_if_small, stored
 from screenwise.sources.tables import read_table
 
 SLOT_BITS = 15
 SAMPLE_PER_LANGUAGE = 1000
 UNKNOWN = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
+
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 def slots(text: str) -> np.ndarray:
@@ -65,7 +67,7 @@ class LanguageModel:
         return values @ self.weights[at]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
         p = _probabilities(self.scores(text) / self.temperature)
         best = int(p.argmax())
@@ -115,6 +117,21 @@ def _calibrated(model: LanguageModel, rows: list[tuple[np.ndarray, np.ndarray]],
     return float(min(np.geomspace(0.05, 5, 60), key=loss))
 
 
+def _sample(rows: DataFrame, per_language: int) -> DataFrame:
+    """At most ``per_language`` different texts of each language, those with the least hashes.
+
+    Only texts whose hash is low enough for their language are shuffled: about twice as
+    many as are taken, however large the language or a group of copies in it is.
+    """
+    place = F.shiftrightunsigned(F.xxhash64("text"), 11) * F.lit(2.0**-53)
+    placed = rows.withColumn("place", place)
+    sizes = stored(placed.groupBy("lang").agg(F.approx_count_distinct("place").alias("texts")), "language-sizes")
+    low = placed.join(broadcast_if_small(sizes), "lang").where(F.col("place") * F.col("texts") < 2 * per_language + 50)
+    first = Window.partitionBy("lang").orderBy("place")
+    different = low.dropDuplicates(["lang", "place"])
+    return different.withColumn("k", F.row_number().over(first)).where(F.col("k") <= per_language).select("lang", "text")
+
+
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit a model on the labelled rows; rows without text, letters or language are skipped."""
     rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text is not null and text <> ''")
@@ -123,9 +140,8 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", per_language:
     for slot, n in seen.groupBy("slot").agg(F.sum("n")).collect():
         counts[slot] = n
     idf = np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = rows.withColumn("k", F.row_number().over(first)).where(F.col("k") <= per_language).drop("k").toPandas()
-    sample = sample[[bool(LETTER.search(t)) for t in sample.text]]
+    sample = _sample(rows, per_language).toPandas()
+    sample = sample[np.array([has_letter(t) for t in sample.text], bool)]
     languages = sorted(set(sample.lang))
     labels = np.array([languages.index(x) for x in sample.lang], int)
     features = [_tfidf(t, idf) for t in sample.text]
