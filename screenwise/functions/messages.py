@@ -83,7 +83,7 @@ def _result(fault: Column, numbers: Sequence[Column]) -> Column:
     return F.struct(fault.alias("fault"), F.struct(*[n.alias(f"_{i}") for i, n in enumerate(numbers)]).alias("numbers"))
 
 
-def _computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column through a one-row generator: what is derived from it, filters too, never computes it again."""
     return df.withColumn(name, F.explode(F.array(value)))
 
@@ -97,13 +97,13 @@ def with_decoded(
     not one JSON object. ``reason`` is the first of :data:`REASONS` that applies.
     """
     value = F.col(value_col)
-    read = _computed_once(df, "_read", parse_object(payload_text(value), float_schema(fields)))
+    read = computed_once(df, "_read", parse_object(payload_text(value), float_schema(fields)))
     floats = [F.col(f"_read.{_PAYLOAD}.`{f}`") for f in fields]
     # Null if a number is absent, and infinite or NaN if one of them is.
     size = reduce(Column.__add__, [F.abs(f).cast("double") for f in floats])
     clean = F.col(f"_read.{_CLOSED}") & F.col(f"_read.{_CORRUPT}").isNull() & (size < float("inf"))
     found = F.when(clean, _result(F.lit(0), floats)).otherwise(_examined(payload_text(value), fields))
-    read = _computed_once(read, "_read", found)
+    read = computed_once(read, "_read", found)
     reason = (
         F.when(value.isNull(), F.lit("null_payload"))
         .when(~is_utf8(value), F.lit("not_utf8"))

@@ -93,12 +93,3 @@ def ratio_weights(df: DataFrame, label: str) -> DataFrame:
         label,
         F.when((F.col(label) == 1) & (pos > 0), neg.cast("double") / pos.cast("double")).otherwise(F.lit(1.0)).alias("weight"),
     )
-
-
-def with_ratio_weights(df: DataFrame, label: str, weight_col: str = "weight") -> DataFrame:
-    """Positive rows weigh negatives/positives of ``df``; negatives weigh 1.
-
-    The weight table has one row per class, so it is broadcast.
-    """
-    w = ratio_weights(df, label).select(label, F.col("weight").alias(weight_col))
-    return df.join(F.broadcast(w), label)

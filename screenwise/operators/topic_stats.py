@@ -89,36 +89,22 @@ def dedupe_with_resends(records: DataFrame) -> DataFrame:
     an earlier offset of the same partition carries an equal non-null payload
     and an equal key (two null keys are equal).
 
-    Payloads are compared through their SHA-256 digest, so the grouping and the
-    join shuffle 32 bytes per record instead of payloads of many kilobytes.
+    Of each message only the first offset is kept, found by payload digest. Those
+    positions are looked up by position, so payloads are shuffled once and a message
+    sent very often is no hot key.
     """
     per_position = records.groupBy(*POSITION).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.any_value("msg_ts").alias("msg_ts"),
-        F.any_value("msg_key").alias("msg_key"),
-        F.any_value("msg_value").alias("msg_value"),
-    ).withColumn("_digest", F.sha2(F.col("msg_value"), 256))
-    firsts = (
-        per_position.where(F.col("msg_value").isNotNull())
-        .groupBy("topic", "kafka_partition", "msg_key", "_digest")
-        .agg(F.min("kafka_offset").alias("_first"))
-        .withColumnsRenamed({"topic": "_t", "kafka_partition": "_p", "msg_key": "_k", "_digest": "_d"})
-    )
-    cond = (
-        (per_position["topic"] == firsts["_t"])
-        & (per_position["kafka_partition"] == firsts["_p"])
-        & per_position["msg_key"].eqNullSafe(firsts["_k"])
-        & (per_position["_digest"] == firsts["_d"])
+        F.count(F.lit(1)).cast("bigint").alias("copies"),
+        *[F.any_value(c).alias(c) for c in ("msg_ts", "msg_key", "msg_value")],
     )
-    joined = per_position.join(firsts, cond, "left")
-    return joined.select(
-        *POSITION,
-        "msg_ts",
-        "msg_key",
-        "msg_value",
-        F.col("copies").cast("bigint").alias("copies"),
-        F.coalesce(F.col("kafka_offset") > F.col("_first"), F.lit(False)).alias("resend"),
+    firsts = (
+        records.where(F.col("msg_value").isNotNull())
+        .groupBy("topic", "kafka_partition", "msg_key", F.sha2("msg_value", 256).alias("_digest"))
+        .agg(F.min("kafka_offset").alias("kafka_offset"))
+        .select(*POSITION, F.lit(True).alias("_first"))
     )
+    resend = F.col("msg_value").isNotNull() & F.col("_first").isNull()
+    return per_position.join(firsts, POSITION, "left").select(*POSITION, "msg_ts", "msg_key", "msg_value", "copies", resend.alias("resend"))
 
 
 def payload_sizes(records: DataFrame) -> DataFrame:

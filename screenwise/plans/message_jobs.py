@@ -101,7 +101,7 @@ def heavy_hitter_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def site_message_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    once = with_decoded(ts.records_once(read_records(spark, tables_dir)), "msg_value")
+    once = ts.records_once(decoded_records(spark, tables_dir).select(*POSITION, "msg_key", "valid"))
     return (
         once.groupBy("topic", ts.site(F.col("msg_key")).alias("site"))
         .agg(F.count(F.lit(1)).alias("records"), F.count_if("valid").cast("bigint").alias("valid"))
@@ -114,8 +114,8 @@ def rule_prediction() -> "F.Column":
 
 
 def predicted_positive_rate_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
-    once = with_decoded(ts.records_once(read_records(spark, tables_dir)), "msg_value").where("valid")
-    scored = once.withColumn("prediction", rule_prediction())
+    valid = decoded_records(spark, tables_dir).where("valid")
+    scored = ts.records_once(valid.select(*POSITION, "msg_key", rule_prediction().alias("prediction")))
     return (
         scored.groupBy(ts.site(F.col("msg_key")).alias("site"))
         .agg(F.count(F.lit(1)).alias("scored"), F.count_if(F.col("prediction") == 1).cast("bigint").alias("positives"))
@@ -124,8 +124,11 @@ def predicted_positive_rate_by_site(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def valid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records valid for scoring, exact repeats once."""
-    return with_decoded(ts.records_once(read_records(spark, tables_dir)), "msg_value").where("valid")
+    """Positions and indicators of the records valid for scoring, exact repeats once.
+
+    Payloads are decoded where they are read, so none is shuffled.
+    """
+    return ts.records_once(decoded_records(spark, tables_dir).where("valid").select(*POSITION, *INDICATORS))
 
 
 def out_of_range_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,12 +156,12 @@ def decode_event_props(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_rows_as_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each survey row's indicators as JSON text, and whether decoding gives them back."""
-    from screenwise.functions.messages import encode_json, float_schema
+    from screenwise.functions.messages import computed_once, encode_json, float_schema
 
     survey = read_survey(spark, tables_dir)
     encoded = survey.select(SURVEY_KEY, *INDICATORS, encode_json(INDICATORS).alias("json"))
-    back = F.from_json(F.col("json"), float_schema())
-    checks = [back[c].eqNullSafe(F.col(c).cast("float")) for c in INDICATORS]
+    encoded = computed_once(encoded, "_back", F.from_json(F.col("json"), float_schema()))
+    checks = [F.col("_back")[c].eqNullSafe(F.col(c).cast("float")) for c in INDICATORS]
     ok = checks[0]
     for c in checks[1:]:
         ok = ok & c

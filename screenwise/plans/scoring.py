@@ -31,12 +31,6 @@ def rule_model(threshold: float = RISK_THRESHOLD, features: Sequence[str] = INDI
     return PipelineModel(stages=[assembler(features), rule])
 
 
-def threshold_model(column: str, threshold: float, features: Sequence[str] = INDICATORS) -> PipelineModel:
-    """A one-column rule: prediction 1.0 when ``column >= threshold``."""
-    rule = SQLTransformer(statement=f"SELECT *, CAST({column} >= {threshold} AS DOUBLE) AS prediction FROM __THIS__")
-    return PipelineModel(stages=[assembler(features), rule])
-
-
 def save_model(model: PipelineModel, path: str) -> None:
     """Save a model with its feature order, replacing any model at ``path``."""
     model.write().overwrite().save(path)
@@ -107,12 +101,3 @@ class LinearRule:
 def risk_rule_object() -> LinearRule:
     """The fixed risk rule as a Python model object."""
     return LinearRule([RISK_WEIGHTS.get(name, 0) for name in INDICATORS], RISK_THRESHOLD)
-
-
-def model_features(model: PipelineModel) -> list[str]:
-    return feature_order(model)
-
-
-def prediction_is_rule(df: DataFrame) -> Column:
-    """Check column: the prediction equals the fixed rule on the row."""
-    return F.col("prediction") == F.expr(f"CAST(({risk_sql()}) >= {RISK_THRESHOLD} AS DOUBLE)")

@@ -8,6 +8,7 @@ under the session's checkpoint root (or a folder the caller passes).
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,6 +92,37 @@ def labelled(clean: DataFrame) -> DataFrame:
     return clean.withColumn("label", F.col(RAW_LABEL).cast("int"))
 
 
+@dataclass
+class Assignments:
+    """Where each keyed row went in the side split, the train/test split and the folds.
+
+    Each step is a stored table of key, label and place, and the next step is built on it:
+    the wide rows are neither read nor shuffled for a split.
+    """
+
+    sides: DataFrame
+    train_test: DataFrame
+    key: str
+
+    @staticmethod
+    def of(rows: DataFrame, key: str, fraction: float = HELD_FRACTION) -> "Assignments":
+        sides = stratified_split(rows.select(key, "label"), "label", [key], fraction, SIDE_SEED)
+        sides = sv.materialized(sides, "sides")
+        offline = sides.where(F.col("side") == "offline").drop("side")
+        tt = stratified_split(offline, "label", [key], fraction, TRAIN_TEST_SEED, kept="train", held="test")
+        return Assignments(sides, sv.materialized(tt, "train-test"), key)
+
+    def folds(self, k: int = FOLDS, seed: int = FOLD_SEED) -> DataFrame:
+        train = self.train_test.where(F.col("side") == "train").drop("side")
+        return stratified_folds(train, "label", [self.key], k, seed)
+
+
+def survey_assignments(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Assignments]:
+    """The labelled clean survey and where its rows go."""
+    clean = labelled(clean_survey(spark, tables_dir))
+    return clean, Assignments.of(clean, SURVEY_KEY)
+
+
 def side_assignment(
     spark: SparkSession, tables_dir: str, fraction: float = HELD_FRACTION, seed: int = SIDE_SEED
 ) -> DataFrame:
@@ -98,18 +130,16 @@ def side_assignment(
     return stratified_split(labelled(clean_survey(spark, tables_dir)), "label", [SURVEY_KEY], fraction, seed)
 
 
-def train_test_assignment(
-    spark: SparkSession, tables_dir: str, fraction: float = HELD_FRACTION, seed: int = TRAIN_TEST_SEED
-) -> DataFrame:
-    """Offline clean rows with ``side`` train/test."""
-    offline = side_assignment(spark, tables_dir).where(F.col("side") == "offline").drop("side")
-    return stratified_split(offline, "label", [SURVEY_KEY], fraction, seed, kept="train", held="test")
+def train_test_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offline clean rows with ``side`` train/test; all survey columns kept."""
+    clean, assigned = survey_assignments(spark, tables_dir)
+    return clean.join(assigned.train_test, [SURVEY_KEY, "label"])
 
 
 def fold_assignment(spark: SparkSession, tables_dir: str, k: int = FOLDS, seed: int = FOLD_SEED) -> DataFrame:
-    """Train rows with ``fold`` in 0..k-1."""
-    train = train_test_assignment(spark, tables_dir).where(F.col("side") == "train").drop("side")
-    return stratified_folds(train, "label", [SURVEY_KEY], k, seed)
+    """Train rows with ``fold`` in 0..k-1; all survey columns kept."""
+    clean, assigned = survey_assignments(spark, tables_dir)
+    return clean.join(sv.materialized(assigned.folds(k, seed), "folds"), [SURVEY_KEY, "label"])
 
 
 def stratified_side_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,27 +147,18 @@ def stratified_side_assignment(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stratified_train_test_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return train_test_assignment(spark, tables_dir).select(SURVEY_KEY, "label", "side")
+    return survey_assignments(spark, tables_dir)[1].train_test.select(SURVEY_KEY, "label", "side")
 
 
 def stratified_fold_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fold_assignment(spark, tables_dir).select(SURVEY_KEY, "label", "fold")
+    return survey_assignments(spark, tables_dir)[1].folds().select(SURVEY_KEY, "label", "fold")
 
 
 def split_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per (side, label) after the side split, the train/test split and the folds.
-
-    The three assignments are chained on one lineage and counted together.
-    """
-    clean = labelled(clean_survey(spark, tables_dir))
-    sides = stratified_split(clean, "label", [SURVEY_KEY], HELD_FRACTION, SIDE_SEED)
-    offline = sides.where(F.col("side") == "offline").drop("side")
-    tt = stratified_split(offline, "label", [SURVEY_KEY], HELD_FRACTION, TRAIN_TEST_SEED, kept="train", held="test")
-    train = tt.where(F.col("side") == "train").drop("side")
-    folds = stratified_folds(train, "label", [SURVEY_KEY], FOLDS, FOLD_SEED).select(
-        F.concat(F.lit("fold"), F.col("fold").cast("string")).alias("side"), "label"
-    )
-    parts = sides.select("side", "label").unionByName(tt.select("side", "label")).unionByName(folds)
+    """Rows per (side, label) after the side split, the train/test split and the folds."""
+    _, assigned = survey_assignments(spark, tables_dir)
+    folds = assigned.folds().select(F.concat(F.lit("fold"), F.col("fold").cast("string")).alias("side"), "label")
+    parts = assigned.sides.select("side", "label").unionByName(assigned.train_test.select("side", "label")).unionByName(folds)
     return parts.groupBy("side", "label").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -224,13 +245,6 @@ def health_view_split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact per-class sizes of offline/online and train/test on the health view."""
     from screenwise.plans.health_view import read_health_view
 
-    view = labelled(read_health_view(spark, tables_dir)).select("row_id", "label")
-    sides = stratified_split(view, "label", ["row_id"], HELD_FRACTION, SIDE_SEED)
-    offline = sides.where(F.col("side") == "offline").drop("side")
-    tt = stratified_split(offline, "label", ["row_id"], HELD_FRACTION, TRAIN_TEST_SEED, kept="train", held="test")
-    return (
-        sides.select("side", "label")
-        .unionByName(tt.select("side", "label"))
-        .groupBy("side", "label")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    assigned = Assignments.of(labelled(read_health_view(spark, tables_dir)), "row_id")
+    both = assigned.sides.select("side", "label").unionByName(assigned.train_test.select("side", "label"))
+    return both.groupBy("side", "label").agg(F.count(F.lit(1)).alias("rows"))

@@ -148,11 +148,9 @@ def health_view_rule_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     publish(msgs, store, "health_view")
     sink = score_topics(spark, store, run_dir, ["health_view"], "fail")
-    scored = read_scored(spark, sink, OUT_TOPIC)
-    source = read_topics(spark, store, ["health_view"]).select(
-        "topic", "kafka_partition", "kafka_offset", F.col("msg_key").cast("string").cast("bigint").alias("row_id")
-    )
-    return scored.join(source, ["topic", "kafka_partition", "kafka_offset"]).select("row_id", "prediction")
+    # Scored messages keep the key of their source record.
+    prediction = F.from_json(F.col("msg_value").cast("string"), "prediction float").getField("prediction")
+    return read_topics(spark, sink, [OUT_TOPIC]).select(F.col("msg_key").cast("string").cast("bigint").alias("row_id"), prediction.alias("prediction"))
 
 
 def publish_online_set(online: DataFrame, store: TopicStore, topic: str) -> DataFrame:
