@@ -215,10 +215,6 @@ def feature_positions(clean: DataFrame, spec: Sequence[FeatureSpec], key: str =
     return clean.select(key, F.inline(entries))
 
 
-def indicator_names(spec: Sequence[FeatureSpec]) -> list[str]:
-    return [s.feature for s in sorted(spec, key=lambda s: s.position)]
-
-
 __all__ = [
     "INDICATORS",
     "clean_and_rejects",

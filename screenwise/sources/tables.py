@@ -91,12 +91,16 @@ def load_feature_spec(spark: SparkSession, tables_dir: str) -> list[FeatureSpec]
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """CSV with a header. With a schema, header names are checked against it
-    (``enforceSchema=False``) so reordered columns bind by name, not position."""
+    """CSV with a header. With a schema, columns are found by their names in the header.
+
+    A column of the schema that the header lacks is an error, as are files whose headers differ.
+    """
     reader = spark.read.option("header", True)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
-    return reader.option("enforceSchema", False).schema(schema).csv(path)
+    types = {f.name: f.dataType for f in schema}
+    in_file = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in reader.csv(path).columns])
+    return reader.option("enforceSchema", False).schema(in_file).csv(path).select(*schema.names)
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:

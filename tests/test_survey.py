@@ -1,10 +1,12 @@
 import math
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from screenwise.indicators import INDICATORS, RAW_LABEL
+from screenwise.indicators import INDICATORS, LABEL, RAW_LABEL
 from screenwise.operators import survey as sv
-from screenwise.sources.tables import SURVEY_SCHEMA, FeatureSpec
+from screenwise.plans import survey_jobs as sj
+from screenwise.sources.tables import SURVEY_SCHEMA, FeatureSpec, read_csv_table, write_csv_table
 
 SPEC = [FeatureSpec(n, i + 1, "x", 0.0, 40.0 if n == "BMI" else 1.0) for i, n in enumerate(INDICATORS)]
 
@@ -69,3 +71,21 @@ def test_projection_keeps_order_and_nulls(spark):
     out = sv.feature_label_projection(df, list(reversed(SPEC))).first()
     assert out.DiabetesBinary == 1.0
     assert out.features[0] is None and len(out.features) == 21 and out.features[3] == 20.0
+
+
+def test_prepared_sets_are_read_back_by_name(spark, scratch):
+    """The written sets hold every labelled row once; the online one has no label, and header order does not matter."""
+    rows = [(i, float(i % 2), *[float((i + k) % 7) for k in range(len(INDICATORS))]) for i in range(40)]
+    sj.prepare_sets(spark.createDataFrame(rows, SURVEY_SCHEMA), scratch).collect()
+    features = T.StructType([f for f in SURVEY_SCHEMA.fields if f.name in INDICATORS])
+    labelled = T.StructType([T.StructField(LABEL, T.DoubleType()), *features])
+    online = spark.read.option("header", True).csv(scratch + "/online")
+    assert online.columns == list(INDICATORS)
+    offline, online = read_csv_table(spark, scratch + "/offline", labelled), read_csv_table(spark, scratch + "/online", features)
+    assert offline.columns == [LABEL, *INDICATORS] and (offline.count(), online.count()) == (32, 8)
+    back = [tuple(r) for r in offline.drop(LABEL).collect()] + [tuple(r) for r in online.collect()]
+    assert sorted(back) == sorted(r[2:] for r in rows)
+
+    write_csv_table(offline.select(*reversed(offline.columns)), scratch + "/turned")
+    turned = read_csv_table(spark, scratch + "/turned", labelled)
+    assert sorted(map(tuple, turned.collect())) == sorted(map(tuple, offline.collect()))
