@@ -1,12 +1,15 @@
 """Join documents whose sets of five-word runs have a Jaccard similarity of 0.8 or more.
 
-Equal texts are one text from the start. MinHash banding proposes groups: texts meet
-whose minima are all equal in some band. Bands are as long as they can be while a pair
-at the threshold is found with the target recall. Proposed links are only used to bring texts together; there every
-pair is compared exactly, on the sets themselves.
+Equal texts are one text from the start. An LSH forest brings texts together: each of its
+trees orders the texts by a label, a row of MinHash bytes, so that texts with a common prefix
+stand side by side. Prefixes are shortened from the full label until the texts that met are all
+joined, or down to the length at which a pair at the threshold meets in some tree with the
+target recall. Texts that meet are joined only if their whole signatures agree about as often
+as those of similar texts do, so pages that share no more than a template stay apart. Within
+the groups that are left every pair is compared exactly, on the sets themselves.
 
-A group is compared in blocks, so that no task holds more than two blocks of it. Pairs
-are counted where they are compared and never become rows.
+Crowded prefixes and large groups are compared in blocks, so that no task holds more than two
+blocks of them. Pairs are counted where they are compared and never become rows.
 
 Texts without words are linked to nothing; a null or wordless document is a class of
 its own. Fewer than five words make one run.
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenwise.llm.components import connected_components
@@ -28,9 +31,11 @@ from screenwise.sources.tables import read_table
 RUN_WORDS = 5
 THRESHOLD = 0.8
 TREES = 24
-DEPTH = 10
+DEPTH = 8
 RECALL = 0.999
 BLOCK_TEXTS = 1000
+# Texts behind one prefix that are compared at once, by their signatures.
+SUBTREE_TEXTS = 4000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PRIME = 0x100000001B3
@@ -80,33 +85,113 @@ def prefix_length(trees: int = TREES, depth: int = DEPTH, threshold: float = THR
     raise ValueError("more trees are needed for this recall")
 
 
-def _prefixes(length: int):
+def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The labels of each text in all trees, one after the other; null if it has no words."""
     rng = np.random.default_rng(5)
-    factors = rng.integers(0, 2**64, (TREES * length, 1), np.uint64) | np.uint64(1)
-    terms = rng.integers(0, 2**64, (TREES * length, 1), np.uint64)
-    tree = np.arange(TREES, dtype=np.uint64)
+    factors = rng.integers(0, 2**64, (TREES * DEPTH, 1), np.uint64) | np.uint64(1)
+    terms = rng.integers(0, 2**64, (TREES * DEPTH, 1), np.uint64)
+    runs = WordRuns()
+
+    def signature(text: str | None) -> bytes | None:
+        found = runs(text)
+        if not len(found):
+            return None
+        least = np.full(TREES * DEPTH, 2**64 - 1, np.uint64)
+        for i in range(0, len(found), 4096):
+            np.minimum(least, (found[i : i + 4096] * factors + terms).min(axis=1), out=least)
+        return (_mixed(least) >> np.uint64(56)).astype(np.uint8).tobytes()
+
+    for batch in batches:
+        yield pd.DataFrame({"id": batch.id, "signature": [signature(t) for t in batch.text]})
+
+
+def _join_subtree(labels: np.ndarray, signatures: np.ndarray, shortest: int, least_equal: float) -> np.ndarray:
+    """A root for each text of a subtree, given in the order of the labels.
+
+    Longer prefixes come first, and texts joined there are not compared again.
+    """
+    root = np.arange(len(labels))
+    common = np.cumprod(labels[1:] == labels[:-1], axis=1).sum(axis=1)
+    for length in range(DEPTH, shortest - 1, -1):
+        edges = np.concatenate(([0], np.flatnonzero(common < length) + 1, [len(labels)]))
+        for start, end in zip(edges[:-1], edges[1:]):
+            waiting = np.arange(start, end)
+            while len(waiting) and (root[waiting] != root[waiting[0]]).any():
+                first = root[waiting[0]]
+                reached = list(waiting[root[waiting] == first])
+                waiting = waiting[root[waiting] != first]
+                while reached and len(waiting):
+                    equal = np.count_nonzero(signatures[waiting] == signatures[reached.pop()], axis=1)
+                    similar = np.isin(root[waiting], root[waiting[equal >= least_equal]])
+                    reached.extend(waiting[similar])
+                    root[np.isin(root, root[waiting[similar]])] = first
+                    waiting = waiting[~similar]
+        if (root == root[0]).all():
+            break
+    return root
+
+
+def _join_subtrees(shortest: int, least_equal: float):
+    """(a, b) for texts joined in a subtree, from rows ordered by subtree and label."""
+
+    def joined(rows: pd.DataFrame) -> pd.DataFrame:
+        subtree, ids = rows.subtree.to_numpy(), rows.id.to_numpy()
+        labels = np.frombuffer(b"".join(rows.label), np.uint8).reshape(-1, DEPTH)
+        signatures = np.frombuffer(b"".join(rows.signature), np.uint8).reshape(-1, TREES * DEPTH)
+        edges = np.concatenate(([0], np.flatnonzero(subtree[1:] != subtree[:-1]) + 1, [len(rows)]))
+        root = np.arange(len(rows))
+        for start, end in zip(edges[:-1], edges[1:]):
+            if end - start > 1:
+                root[start:end] = start + _join_subtree(labels[start:end], signatures[start:end], shortest, least_equal)
+        linked = np.flatnonzero(root != np.arange(len(rows)))
+        return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        runs = WordRuns()
+        rest = []  # the last subtree may go on in the next batch
         for batch in batches:
-            keys = []
-            for text in batch.text:
-                found = runs(text)
-                if not len(found):
-                    keys.append(None)
-                    continue
-                least = np.full(TREES * length, 2**64 - 1, np.uint64)
-                for i in range(0, len(found), 4096):
-                    np.minimum(least, (found[i : i + 4096] * factors + terms).min(axis=1), out=least)
-                key = tree
-                for column in least.reshape(TREES, length).T:
-                    key = _mixed(key * _MIX + column)
-                keys.append(key.view(np.int64))
-            yield pd.DataFrame({"id": batch.id, "prefixes": keys})
+            if batch.empty:
+                continue
+            last = batch.subtree.iloc[-1]
+            if rest and rest[-1].subtree.iloc[-1] == last and batch.subtree.iloc[0] == last:
+                rest.append(batch)
+                continue
+            rows = pd.concat([*rest, batch], ignore_index=True)
+            yield joined(rows[rows.subtree != last])
+            rest = [rows[rows.subtree == last]]
+        if rest:
+            yield joined(pd.concat(rest, ignore_index=True))
 
     return run
 
 
+def _block_pairs(size: Column, block_texts: int) -> tuple[Column, Column]:
+    """The block of a row in a group of the given size, and all pairs of blocks that it is compared in."""
+    blocks = F.ceil(size / block_texts).cast("int")
+    block = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    pair = lambda other: F.struct(F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
+    return block, F.transform(F.sequence(F.lit(0), blocks - 1), pair)
+
+
+def proposed_links(signatures: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """(a, b): texts joined in some tree of the forest, from a stored table of (id, signature)."""
+    shortest = prefix_length(threshold=threshold)
+    minima = TREES * DEPTH
+    # Four standard deviations below what a pair at the threshold shows on average.
+    least_equal = minima * threshold - 4 * (minima * threshold * (1 - threshold)) ** 0.5
+    label = lambda tree: F.substring("signature", tree * DEPTH + 1, DEPTH)
+    trees = signatures.select("id", F.posexplode(F.array(*[label(t) for t in range(TREES)])).alias("tree", "label"))
+    places = trees.select("id", "tree", F.xxhash64("tree", F.substring("label", 1, shortest)).alias("prefix"))
+    shared = places.groupBy("prefix").agg(F.count("id").alias("size")).where("size > 1")
+    met = stored(places.join(stored(shared, "shared-prefixes"), "prefix"), "texts-behind-prefixes")
+    pairs = _block_pairs(F.col("size"), SUBTREE_TEXTS)[1]
+    dealt = met.join(signatures, "id").select(
+        "id", "signature", F.substring(F.col("signature"), F.col("tree") * DEPTH + 1, F.lit(DEPTH)).alias("label"), "prefix", F.explode(pairs).alias("pair")
+    )
+    dealt = dealt.select(F.xxhash64("prefix", "pair").alias("subtree"), "label", "id", "signature")
+    ordered = dealt.repartition("subtree").sortWithinPartitions("subtree", "label")
+    return ordered.mapInPandas(_join_subtrees(shortest, least_equal), "a binary, b binary")
+
+
 def _run_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     runs = WordRuns()
     for batch in batches:
@@ -159,20 +244,14 @@ def similar_texts(docs: DataFrame, text: str = "text", threshold: float = THRESH
     ``id`` and ``root`` are text identities; texts connected by links have one root.
     """
     texts = docs.select(text_id(F.col(text)).alias("id"), F.col(text).alias("text"))
-    keys = texts.mapInPandas(_prefixes(prefix_length(threshold=threshold)), "id binary, prefixes array<bigint>")
-    keys = stored(keys.where("prefixes is not null").dropDuplicates(["id"]), "text-prefixes")
-    meeting = keys.select("id", F.explode("prefixes").alias("p"))
-    first = meeting.groupBy("p").agg(F.min("id").alias("first"), F.count("id").alias("n")).where("n > 1")
-    proposed = meeting.join(stored(first.select("p", "first"), "prefix-groups"), "p").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    signatures = texts.mapInPandas(_signatures, "id binary, signature binary")
+    signatures = stored(signatures.where("signature is not null").dropDuplicates(["id"]), "text-signatures")
+    proposed = proposed_links(signatures, threshold)
     groups = stored(connected_components(proposed).select(F.col("node").alias("id"), F.col("root").alias("group")), "proposed-groups")
     sized = stored(groups.join(groups.groupBy("group").agg(F.count("id").alias("size")), "group"), "proposed-members")
 
     members = texts.join(broadcast_if_small(sized), "id").dropDuplicates(["id"])
-    blocks = F.ceil(F.col("size") / BLOCK_TEXTS).cast("int")
-    block = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
-    )
+    block, pairs = _block_pairs(F.col("size"), BLOCK_TEXTS)
     dealt = members.mapInPandas(_run_sets, "id binary, group binary, size bigint, runs binary").select(
         "id", "group", "runs", block.alias("block"), F.explode(pairs).alias("pair")
     )

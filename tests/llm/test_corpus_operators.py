@@ -7,6 +7,8 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +56,37 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(kept) == sorted({r.class_id for r in found.values()})
 
 
+def test_pages_of_one_template_are_not_joined(spark):
+    template = sentence(20, 60)
+    pages = [f"{template} {sentence(100 + i, 40)}" for i in range(600)]
+    near = [f"{pages[0]} more", f"{pages[0]} other"]
+    texts = spark.createDataFrame([(t,) for t in pages + near], "text string").select(F.unhex(F.md5("text")).alias("id"), "text")
+    signatures = texts.mapInPandas(jaccard_join._signatures, "id binary, signature binary").cache()
+    links = jaccard_join.proposed_links(signatures).collect()
+    assert len({bytes(end) for link in links for end in link}) == 3
+
+
+def test_crowded_prefixes_are_joined_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SUBTREE_TEXTS", 10)
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 10)
+    base = sentence(21, 200).split()
+    texts = [" ".join([*base[:i], f"new{i}", *base[i:]]) for i in range(0, 200, 4)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = jaccard_join.near_duplicate_classes(rows).collect()
+    assert {(r.class_id, r.n_links) for r in found} == {(0, len(texts) - 1)}
+
+
+def test_a_subtree_may_span_batches():
+    rng = np.random.default_rng(3)
+    signatures = [rng.integers(0, 256, jaccard_join.TREES * jaccard_join.DEPTH, np.uint8).tobytes() for _ in range(4)]
+    subtree, of = [1, 1, 1, 1, 2, 3, 3], [0, 0, 0, 0, 1, 2, 3]
+    rows = pd.DataFrame({"subtree": subtree, "label": [b"a" * jaccard_join.DEPTH] * 7, "id": list("abcdefg"), "signature": [signatures[i] for i in of]})
+    for size in (1, 2, 3, 7):
+        batches = [rows[i : i + size] for i in range(0, 7, size)]
+        links = pd.concat(jaccard_join._join_subtrees(6, 130)(iter([rows[:0], *batches])))
+        assert set(zip(links.a, links.b)) == {("b", "a"), ("c", "a"), ("d", "a")}
+
+
 def test_benchmark_passages(spark):
     item = sentence(9, 14)
     texts = [f"Lead in. {item.upper()}! end", " ".join(item.split()[:9]), "short One, here", *ODD]
