@@ -1,8 +1,11 @@
 """Whole queries over documents against plain Python, on small tables made up for the tests."""
 
 import hashlib
+import math
+import os
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -77,3 +80,24 @@ def test_tables_without_rows(spark, tmp_path, query):
     save(spark, tmp_path, "documents", "doc_id", [])
     save(spark, tmp_path, "benchmark", "item_id", [])
     assert query(spark, str(tmp_path)).count() == 0
+
+
+def test_near_duplicates_miss_hardly_any_link(spark, data_root):
+    """The links of all documents against an exact join: similar texts share one of their rarest runs."""
+    tables = os.path.join(data_root, "sf0.1")
+    docs = spark.read.parquet(os.path.join(tables, "documents.parquet")).select("doc_id", "text").collect()
+    runs = jaccard_join.WordRuns()
+    sets = {text: runs(text).tolist() for text in {d.text for d in docs}}
+    holders = Counter(run for own in sets.values() for run in own)
+    links, met = Counter(), defaultdict(list)
+    for text, own in sets.items():
+        rarest = sorted(own, key=lambda run: (holders[run], run))[: len(own) - math.ceil(0.8 * len(own) - 1e-9) + 1]
+        for other in {t for run in rarest for t in met[run]}:
+            common = len(set(own).intersection(sets[other]))
+            if common >= 0.8 * (len(own) + len(sets[other]) - common) - 1e-9:
+                links.update((text, other))
+        for run in rarest:
+            met[run].append(text)
+    found = {r.doc_id: r.n_links for r in jaccard_join.near_duplicates(spark, tables).collect()}
+    missed = [links[d.text] - found[d.doc_id] for d in docs]
+    assert links and min(missed) >= 0 and sum(missed) <= 0.002 * links.total()
