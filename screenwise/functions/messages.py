@@ -43,14 +43,19 @@ def is_utf8(value: Column) -> Column:
     return F.is_valid_utf8(value.cast("string"))
 
 
-def parse_object(text: Column, payload: T.StructType) -> Column:
+def parse_object(text: Column, payload: T.DataType) -> Column:
     """A JSON text parsed as one object: struct with the payload, whether it ended properly, and any text with a fault."""
     fields = [T.StructField(_PAYLOAD, payload), T.StructField(_CLOSED, T.BooleanType()), T.StructField(_CORRUPT, T.StringType())]
     wrapped = F.concat(F.lit(f'{{"{_PAYLOAD}":'), text, F.lit(f',"{_CLOSED}":true}}'))
     return F.from_json(wrapped, T.StructType(fields), {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _CORRUPT})
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+def parsed_payload(read: Column) -> Column:
+    """The payload of :func:`parse_object`, null if its text is not one whole JSON value."""
+    return F.when(read[_CLOSED], read[_PAYLOAD])
+
+
+def computed_in_place(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, however often it is used."""
     return F.transform(F.array(value), use)[0]
 
@@ -71,12 +76,12 @@ def _examined(text: Column, fields: Sequence[str]) -> Column:
     variants = T.StructType([T.StructField(f, T.VariantType()) for f in fields])
 
     def examine(read: Column) -> Column:
-        payload = F.when(read[_CLOSED], read[_PAYLOAD])
+        payload = parsed_payload(read)
         fault = lambda judged: F.when(payload.isNull(), 4).otherwise(F.array_max(judged["fault"]))
         judged = F.transform(F.array(*[payload[f] for f in fields]), _judged)
-        return _bound(judged, lambda j: _result(fault(j), [j[i]["number"] for i in range(len(fields))]))
+        return computed_in_place(judged, lambda j: _result(fault(j), [j[i]["number"] for i in range(len(fields))]))
 
-    return _bound(parse_object(text, variants), examine)
+    return computed_in_place(parse_object(text, variants), examine)
 
 
 def _result(fault: Column, numbers: Sequence[Column]) -> Column:
