@@ -42,7 +42,8 @@ def _held(key: str = SURVEY_KEY):
     return F.pmod(F.col(key), F.lit(5)) == 0
 
 
-def _train_held(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def train_and_held_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The clean survey with a 0/1 ``label``: rows to fit on, and every fifth respondent held back."""
     clean = sj.labelled(sj.clean_survey(spark, tables_dir))
     return clean.where(~_held()), clean.where(_held())
 
@@ -52,13 +53,13 @@ def _train_held(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
 
 def survey_model(spark: SparkSession, tables_dir: str, c: float = 1.0) -> tuple[PipelineModel, DataFrame]:
     """The class-weighted logistic regression of the survey, and the rows it was fitted on."""
-    train, _ = _train_held(spark, tables_dir)
+    train, _ = train_and_held_rows(spark, tables_dir)
     return md.fit(train, "logistic_regression", {"C": c}, key_cols=[SURVEY_KEY]), train
 
 
 def survey_rows_held_back(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The survey rows that :func:`survey_model` does not see."""
-    return _train_held(spark, tables_dir)[1]
+    return train_and_held_rows(spark, tables_dir)[1]
 
 
 def fit_weighted_logistic_regression(spark: SparkSession, tables_dir: str, c: float = 1.0) -> DataFrame:
@@ -70,7 +71,7 @@ def fit_weighted_logistic_regression(spark: SparkSession, tables_dir: str, c: fl
 def fit_weighted_random_forest(
     spark: SparkSession, tables_dir: str, trees: int = 100, depth: int | None = 10, min_split: int = 2
 ) -> DataFrame:
-    train, held = _train_held(spark, tables_dir)
+    train, held = train_and_held_rows(spark, tables_dir)
     params = {"n_estimators": trees, "max_depth": depth, "min_samples_split": min_split}
     model = md.fit(train, "random_forest", params, key_cols=[SURVEY_KEY])
     out = md.predict(model, held.select(SURVEY_KEY, "label", *INDICATORS), probability=True)
@@ -80,7 +81,7 @@ def fit_weighted_random_forest(
 def fit_boosted_trees(
     spark: SparkSession, tables_dir: str, learning_rate: float = 0.1, rounds: int = 100, depth: int = 3
 ) -> DataFrame:
-    train, held = _train_held(spark, tables_dir)
+    train, held = train_and_held_rows(spark, tables_dir)
     params = {"learning_rate": learning_rate, "n_estimators": rounds, "max_depth": depth}
     model = md.fit(train, "boosted_trees", params, key_cols=[SURVEY_KEY])
     return md.predict(model, held.select(SURVEY_KEY, "label", *INDICATORS)).select(SURVEY_KEY, "label", "prediction")
@@ -366,7 +367,7 @@ def score_table_with_saved_model(spark: SparkSession, tables_dir: str, out_dir:
 def save_and_reload_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "save-reload")
     path = os.path.join(out_dir, "model")
-    train, held = _train_held(spark, tables_dir)
+    train, held = train_and_held_rows(spark, tables_dir)
     save_model(rule_model(), path)
     model = md.fit(train, "logistic_regression", {"C": 1.0}, key_cols=[SURVEY_KEY])
     save_model(model, path)
