@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,8 @@ SMOOTHING = 4.0
 END = 10  # a line feed, which no word holds
 # Texts that are scored together; larger chunks repeat fewer runs and words.
 CHUNK_BYTES = 32 << 20
+# Texts are packed together, and compressed, up to this size.
+PACK_BYTES = 4 << 20
 # The part of the tree that is built at once: contexts of up to two bytes, at most 256 ** 3 numbers.
 TOP = 2
 
@@ -83,15 +86,31 @@ def _merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     return key[first], np.add.reduceat(np.concatenate(counts)[order], first)
 
 
-CHUNKS = "chunk bigint, doc_id bigint, held_out boolean, text string, key bigint, n bigint"
+def _packs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of about PACK_BYTES of text."""
+    size = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(np.cumsum(size + 1) // PACK_BYTES)) + 1
+    for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
+def _packed(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+CHUNKS = "chunk bigint, texts binary, key bigint, n bigint"
 
 
 def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts with their chunk, and a row for each run and word of a chunk with its count in training texts."""
+    """Packs of texts and how many of each are for training, then each run and word of the chunk with its count in those."""
     chunk, size, keys, counts = TaskContext.get().partitionId() << 32, 0, [], []
 
     def rows(length: int, **columns: pa.Array) -> pa.RecordBatch:
-        kinds = {"doc_id": pa.int64(), "held_out": pa.bool_(), "text": pa.string(), "key": pa.int64(), "n": pa.int64()}
+        kinds = {"texts": pa.binary(), "key": pa.int64(), "n": pa.int64()}
         columns = {name: columns[name].cast(kind) if name in columns else pa.nulls(length, kind) for name, kind in kinds.items()}
         return pa.RecordBatch.from_pydict({"chunk": pa.array(np.full(length, chunk))} | columns)
 
@@ -102,12 +121,11 @@ def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield rows(len(part), key=pa.array(part), n=pa.array(n[at : at + 100_000]))
 
     for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            part = batch.slice(at, 500)
-            yield rows(part.num_rows, **{name: part.column(name) for name in ("doc_id", "held_out", "text")})
+        for part in _packs(batch):
             split = [[], []]
             for text, held_out in zip(part.column("text").to_pylist(), part.column("held_out").to_pylist()):
                 split[held_out].append(word_list(text))
+            yield rows(1, texts=pa.array([_packed(part)]), n=pa.array([len(split[0])]))
             for training, texts in zip((1, 0), split):
                 if texts:
                     raw, starts = _joined(texts)
@@ -193,13 +211,13 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
-    chunks = stored(docs.mapInArrow(_in_chunks, CHUNKS), "text-chunks")
-    texts = chunks.where("key is null").select("chunk", "doc_id", "held_out", "text")
+    chunks = stored(docs.mapInArrow(_in_chunks, CHUNKS), "text-chunks", "zstd")
+    texts = chunks.where("key is null").select("chunk", "texts", "n")
     keys = chunks.where("key is not null")
 
-    counts = stored(keys.groupBy("key").agg(F.sum("n").alias("n")), "run-and-word-counts")
+    counts = stored(keys.groupBy("key").agg(F.sum("n").alias("n")), "run-and-word-counts", "zstd")
     words = counts.where("key < 0")
-    ends = texts.where("not held_out").count()
+    ends = texts.agg(F.sum("n")).first()[0] or 0
     sums = words.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("v"), F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("drawn")).first()
     train_tokens, distinct, drawn = (sums.n or 0) + ends, sums.v + (ends > 0), sums.drawn or 0
     last = ends / max(train_tokens, 1)
@@ -210,8 +228,8 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         entries = entries.sort_by("key")
         key, value = entries["key"].to_numpy(), entries["value"].to_numpy()
         parts = []
-        for at in range(0, texts.num_rows, 500):
-            part = texts.slice(at, 500)
+        for pack in texts["texts"]:
+            part = pa.ipc.open_stream(pack.as_buffer()).read_all()
             split = [word_list(t) for t in part["text"].to_pylist()]
             raw, starts = _joined(split)
             found = np.zeros(len(raw))
@@ -240,4 +258,4 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     values = run_scores(counts.where("key >= 0")).unionByName(words.select("key", F.col("n").cast("double").alias("value")))
     entries = keys.select(F.col("chunk").alias("of_chunk"), "key").join(values, "key").select("of_chunk", "key", "value")
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return texts.groupBy("chunk").cogroup(entries.groupBy("of_chunk")).applyInArrow(score, schema)
+    return texts.select("chunk", "texts").groupBy("chunk").cogroup(entries.groupBy("of_chunk")).applyInArrow(score, schema)

@@ -46,14 +46,15 @@ def text_id(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it back.
 
     Cuts the lineage: what follows survives lost executors without redoing
-    the work, and repeated uses read the same rows.
+    the work, and repeated uses read the same rows. ``compression`` is the
+    session's own unless given; "zstd" suits tables about as large as the texts.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
