@@ -7,9 +7,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from screenwise.llm import decontamination, jaccard_join, license_scan
+from screenwise.llm import decontamination, jaccard_join, license_scan, suffix_tree_lm
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -75,7 +76,15 @@ def test_document_licenses(spark, tmp_path):
         assert labels <= set(row.labels.split(",")) and 0 <= row.score <= 1
 
 
-@pytest.mark.parametrize("query", [decontamination.contamination_report, license_scan.document_licenses, jaccard_join.near_duplicates])
+WHOLE_QUERIES = [
+    decontamination.contamination_report,
+    license_scan.document_licenses,
+    jaccard_join.near_duplicates,
+    suffix_tree_lm.document_scores,
+]
+
+
+@pytest.mark.parametrize("query", WHOLE_QUERIES)
 def test_tables_without_rows(spark, tmp_path, query):
     save(spark, tmp_path, "documents", "doc_id", [])
     save(spark, tmp_path, "benchmark", "item_id", [])
@@ -101,3 +110,12 @@ def test_near_duplicates_miss_hardly_any_link(spark, data_root):
     found = {r.doc_id: r.n_links for r in jaccard_join.near_duplicates(spark, tables).collect()}
     missed = [links[d.text] - found[d.doc_id] for d in docs]
     assert links and min(missed) >= 0 and sum(missed) <= 0.002 * links.total()
+
+
+def test_packs_hold_every_text_once(monkeypatch):
+    monkeypatch.setattr(suffix_tree_lm, "PACK_BYTES", 10)
+    for texts in ([], [None], ["x" * 100], ["a", None, "", "b" * 30, "é" * 9, "c", "d" * 10, ""]):
+        batch = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})
+        packs = [p.column("text").to_pylist() for p in suffix_tree_lm._packs(batch)]
+        assert [t for p in packs for t in p] == texts and all(packs)
+    assert len(packs) > 3
