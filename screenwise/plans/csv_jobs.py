@@ -43,11 +43,14 @@ def survey_csv_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_sets_from_csv_exports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Offline/online split of the parsed export rows with label 0 or 1, each line
-    its own row; writes both sets and returns rows per (side, label)."""
+    its own row; writes both sets and returns rows per (side, label).
+
+    The parsed rows are stored first, as the split reads them several times."""
     out_dir = out_dir or new_run_dir(spark, "prepare-csv")
     rows, _ = cx.parse_exports(_lines(spark, tables_dir))
     labelled = rows.where(sv.label_is_valid(F.col(RAW_LABEL))).withColumn("label", F.col(RAW_LABEL).cast("bigint"))
-    sides = stratified_split(labelled, "label", ["file_name", "line_no"], sj.HELD_FRACTION, sj.SIDE_SEED)
+    parsed = sv.materialized(labelled, "parsed-csv")
+    sides = stratified_split(parsed, "label", ["file_name", "line_no"], sj.HELD_FRACTION, sj.SIDE_SEED)
     stored = os.path.join(out_dir, "_sides")
     sides.write.mode("overwrite").parquet(stored)
     sides = spark.read.parquet(stored)

@@ -98,13 +98,17 @@ def with_line_verdict(classified: DataFrame) -> DataFrame:
 
 
 def bound_value(name_options: tuple[str, ...]) -> Column:
-    """Value of the column whose header name is one of ``name_options``, as double."""
+    """Value of the column whose header name is one of ``name_options``, as double.
+
+    Null where the line has no such cell or it is no number: a filter on the value
+    may be evaluated before the one that sets such lines aside.
+    """
     idx = F.lit(0)
     for name in reversed(name_options):
         pos = F.array_position(F.col("_names"), name)
         idx = F.when(pos > 0, pos).otherwise(idx)
-    cell = F.when(idx > 0, F.element_at(F.col("_cells"), idx.cast("int")))
-    return F.when(cell != "", cell.cast("double"))
+    cell = F.when(idx > 0, F.try_element_at(F.col("_cells"), idx.cast("int")))
+    return F.when(cell != "", cell.try_cast("double"))
 
 
 def parse_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

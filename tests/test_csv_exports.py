@@ -1,4 +1,5 @@
 from screenwise.indicators import INDICATORS
+from screenwise.plans.csv_jobs import prepare_sets_from_csv_exports
 from screenwise.sources import csv_exports as cx
 
 HEADER = ",".join(["Diabetes_binary", *INDICATORS])
@@ -42,3 +43,14 @@ def test_binding_by_header_and_rejects(spark):
     assert audit["b.csv"].label_name == "DiabetesBinary" and not audit["b.csv"].in_order
     assert audit["a.csv"].missing == 0 and audit["a.csv"].unknown == 0
     assert audit["a.csv"].data_lines == 6
+
+
+def test_short_lines_do_not_stop_the_preparation(spark, scratch):
+    # Made-up export lines: every fifth is cut off before its label, or holds a word in its place.
+    lines = [("a.csv", 1, SHUFFLED.replace("DiabetesBinary,", "") + ",DiabetesBinary")]
+    for n in range(2, 102):
+        good = ",".join(["1.0"] * len(INDICATORS) + [str(float(n % 2))])
+        lines.append(("a.csv", n, good if n % 5 else ["1.0", good[:-3] + "yes"][n % 2]))
+    spark.createDataFrame(lines, "file_name string, line_no bigint, line string").write.parquet(scratch + "/survey_csv_lines.parquet")
+    counts = prepare_sets_from_csv_exports(spark, scratch, scratch + "/out").collect()
+    assert {(r.side, r.label): r.rows for r in counts} == {(s, c): n for s, n in (("offline", 32), ("online", 8)) for c in (0, 1)}
