@@ -53,11 +53,16 @@ DEFAULT_SEED = 7
 # large ones are spread at this size.
 ROWS_PER_PARTITION = 25_000
 
+# Boosted trees run hundreds of jobs with little work a row, and every task
+# reports some kilobytes to the driver, so their partitions hold more rows.
+BOOSTED_ROWS_PER_PARTITION = 100_000
 
-def fit_partitions(n_rows: int) -> int:
-    """Partitions for fitting ``n_rows``: a function of the row count only, so a
-    seeded learner sees the same partitioning whatever the input layout."""
-    return max(1, -(-n_rows // ROWS_PER_PARTITION))
+
+def fit_partitions(n_rows: int, family: str | None = None) -> int:
+    """Partitions for fitting ``n_rows``: a function of the row count and family only,
+    so a seeded learner sees the same partitioning whatever the input layout."""
+    size = BOOSTED_ROWS_PER_PARTITION if family == "boosted_trees" else ROWS_PER_PARTITION
+    return max(1, -(-n_rows // size))
 
 
 def grid_candidates(family: str) -> list[dict[str, Any]]:
@@ -183,7 +188,7 @@ def prepare(
     counts = {c: n for c, n in ((0.0, found.n0), (1.0, found.n1)) if n}
     weight, n_rows = class_weight_column(counts, family)
     prepared = assembler(features).transform(data.withColumn("weight", weight))
-    ordered = _stable_order(prepared, key_cols, fit_partitions(n_rows))
+    ordered = _stable_order(prepared, key_cols, fit_partitions(n_rows, family))
     return Prepared(ordered.select("features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK), n_rows, features)
 
 

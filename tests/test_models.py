@@ -69,6 +69,18 @@ def test_forest_is_reproducible(spark):
     assert p1 == p2
 
 
+def test_the_tasks_of_boosted_trees_report_little_to_the_driver(spark, monkeypatch):
+    # 100 rounds of depth 3 are 600 stages; a task's report is about 3,100 bytes.
+    partitions = md.fit_partitions(20_000_000, "boosted_trees")
+    assert 600 * partitions * 3_100 < 500e6
+    assert partitions >= 100  # still spread over many cores
+    monkeypatch.setattr(md, "ROWS_PER_PARTITION", 25)
+    monkeypatch.setattr(md, "BOOSTED_ROWS_PER_PARTITION", 100)
+    df = frame(spark, *synthetic(400, seed=8))
+    spread = {f: md.prepare(df, f, key_cols=["resp_id"]).stored.rdd.getNumPartitions() for f in ("random_forest", "boosted_trees")}
+    assert spread == {"random_forest": 16, "boosted_trees": 4}
+
+
 def boosted(rounds, depth=3, rate=0.1):
     return {"learning_rate": rate, "max_depth": depth, "n_estimators": rounds}
 
