@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from screenwise.indicators import INDICATORS, RISK_WEIGHTS
 from screenwise.plans import model_jobs as mj
 from screenwise.plans import models as md
+from screenwise.plans.forest_cuts import predict_smaller
 from screenwise.plans.scoring import (
     load_model,
     risk_rule_object,
@@ -95,6 +96,36 @@ def test_the_first_rounds_of_a_long_fit_are_the_short_fit(spark, scratch):
     assert scores(load_model(scratch + "/cut")) == scores(short)
 
 
+def test_smaller_forests_are_found_in_the_largest(spark):
+    df = frame(spark, *synthetic(500, seed=9))
+    forest = lambda trees, depth: md.fit(df, "random_forest", {"n_estimators": trees, "max_depth": depth, "min_samples_split": 2}, key_cols=["resp_id"])
+    largest = forest(12, None)
+    found = predict_smaller(largest, df, [(12, 3), (12, 6), (12, md.MAX_TREE_DEPTH), (1, md.MAX_TREE_DEPTH)]).orderBy("resp_id").collect()
+    for i, model in enumerate([forest(12, 3), forest(12, 6), largest]):
+        assert [r.predictions[i] for r in found] == [r.prediction for r in md.predict(model, df).orderBy("resp_id").collect()]
+    first = largest.stages[-1].trees[0].setPredictionCol("first").transform(largest.stages[0].transform(df))
+    assert [r.predictions[3] for r in found] == [r["first"] for r in first.orderBy("resp_id").collect()]
+
+
+def test_smaller_forests_without_positive_rows_predict_0(spark):
+    df = frame(spark, *synthetic(60, seed=11)).withColumn("label", F.lit(0.0))
+    forest = md.fit(df, "random_forest", {"n_estimators": 4, "max_depth": 4, "min_samples_split": 2}, key_cols=["resp_id"])
+    assert {tuple(r.predictions) for r in predict_smaller(forest, df, [(2, 2), (4, 4)]).collect()} == {(0, 0)}
+
+
+def test_a_forest_search_grows_one_forest_for_all_depths_and_numbers_of_trees(spark):
+    grid = md.grid_candidates("random_forest")
+    assert [(p["max_depth"], p["n_estimators"], len(served)) for p, served in mj._shared_fits("random_forest", grid)] == [(None, 200, 6)] * 2
+    df = frame(spark, *synthetic(300, seed=10)).withColumn("fold", (F.col("resp_id") % 2).cast("int"))
+    grid = [{"max_depth": d, "min_samples_split": s, "n_estimators": 8} for d in (2, 5) for s in (2, 5)]
+    found = mj.cross_validate(df, "random_forest", grid, 2, ["resp_id"])
+    for params, scores in zip(grid, found):
+        for f in range(2):
+            model = md.fit(df.where(F.col("fold") != f), "random_forest", params, key_cols=["resp_id"])
+            rows = md.predict(model, df.where(F.col("fold") == f)).select("label", "prediction").toPandas()
+            assert scores[f] == pytest.approx(plain_f1(rows.label.to_numpy(), rows.prediction.to_numpy()))
+
+
 def test_boosted_trees_weigh_positives_by_the_class_ratio(spark):
     x, y = synthetic(300, seed=5)
     weights = {r.label: r.weight for r in md.prepare(frame(spark, x, y), "boosted_trees").stored.select("label", "weight").distinct().collect()}
