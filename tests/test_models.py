@@ -1,11 +1,12 @@
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from screenwise.indicators import INDICATORS, RISK_WEIGHTS
 from screenwise.plans import model_jobs as mj
 from screenwise.plans import models as md
-from screenwise.plans.forest_cuts import predict_smaller
+from screenwise.plans.forest_cuts import _trees, leaves, predict_smaller
 from screenwise.plans.scoring import (
     load_model,
     risk_rule_object,
@@ -107,6 +108,15 @@ def test_smaller_forests_are_found_in_the_largest(spark):
     assert [r.predictions[3] for r in found] == [r["first"] for r in first.orderBy("resp_id").collect()]
 
 
+def test_trees_sent_as_arrays_are_small_and_lead_to_the_same_leaves(spark):
+    x, y = synthetic(400, seed=12)
+    forest = md.fit(frame(spark, x, y), "random_forest", {"n_estimators": 5, "max_depth": None, "min_samples_split": 2}, key_cols=["resp_id"])
+    trees = _trees(forest, [2, 5, md.MAX_TREE_DEPTH], spark)
+    found = np.column_stack([leaves(tree, x) for tree in trees])
+    assert (found == [forest.stages[-1].predictLeaf(Vectors.dense(row)).toArray() for row in x]).all()
+    assert sum(a.nbytes for tree in trees for a in tree.values()) < 40 * forest.stages[-1].totalNumNodes
+
+
 def test_smaller_forests_without_positive_rows_predict_0(spark):
     df = frame(spark, *synthetic(60, seed=11)).withColumn("label", F.lit(0.0))
     forest = md.fit(df, "random_forest", {"n_estimators": 4, "max_depth": 4, "min_samples_split": 2}, key_cols=["resp_id"])
